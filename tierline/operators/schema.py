@@ -13,13 +13,24 @@ class SchemaMismatch(ValueError):
     """The input lacks a column the declared schema needs."""
 
 
+_SIMPLE_TYPES = {
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+}
+
+
 def declared(*fields: tuple, comments: Mapping[str, str] | None = None) -> T.StructType:
     """Build a nullable StructType from ``(name, type)`` pairs, with optional column comments."""
     comments = comments or {}
     out = []
     for name, data_type in fields:
         if isinstance(data_type, str):
-            data_type = T._parse_datatype_string(data_type)
+            data_type = _SIMPLE_TYPES[data_type.lower()]
         meta = {"comment": comments[name]} if name in comments else {}
         out.append(T.StructField(name, data_type, True, meta))
     return T.StructType(out)
