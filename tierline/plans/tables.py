@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.plans.storage import has_data
+from tierline.plans.storage import has_data, path_exists
 
 OVERWRITE = "overwrite"
 APPEND = "append"
@@ -89,7 +89,7 @@ class Lake:
     # -- history -------------------------------------------------------------
     def history(self, name: str | None = None) -> DataFrame:
         """Write history, newest first; one row per committed write."""
-        if has_data(self.spark, self.history_location) or self._history_has_files():
+        if path_exists(self.spark, self.history_location):
             hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_location)
         else:
             hist = self.spark.createDataFrame([], HISTORY_SCHEMA)
@@ -97,11 +97,6 @@ class Lake:
             hist = hist.where(F.col("table_name") == name)
         return hist.orderBy(F.col("table_name"), F.col("version").desc())
 
-    def _history_has_files(self) -> bool:
-        from tierline.plans.storage import path_exists
-
-        return path_exists(self.spark, self.history_location)
-
     def _entries(self, name: str) -> list:
         return (
             self.history(name)
@@ -143,14 +138,20 @@ class Lake:
     def _write(self, spec: TableSpec, df: DataFrame, path: str, mode: str) -> int:
         obs = Observation(f"rows_{spec.name}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = counted.write.mode(mode)
         if spec.partition_by:
             # Spread each partition value over tasks by data volume (AQE splits
             # hot values and merges small ones) instead of one task per value.
             counted = counted.hint("rebalance", *spec.partition_by)
             writer = counted.write.mode(mode).partitionBy(*spec.partition_by)
+        else:
+            writer = counted.write.mode(mode)
         writer.parquet(path)
-        return int(obs.get["rows"])
+        try:
+            return int(obs.get["rows"])
+        except Exception:
+            # Adaptive execution may replace a provably empty input with an
+            # empty relation, and then no metrics are observed.
+            return df.count()
 
     def overwrite(self, spec: TableSpec, df: DataFrame, batch_id: int | None = None) -> int:
         """Replace the table's contents with ``df``; returns rows written."""
