@@ -65,8 +65,12 @@ def _by_action(rules: Iterable[Expectation], action: str) -> list[Expectation]:
 
 
 def drop_violations(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    """Keep the rows that meet every drop rule."""
-    keep = [r.met for r in _by_action(rules, DROP)]
+    """Keep the rows that meet every drop rule.
+
+    The bare predicates are used: a filter drops NULL as it drops false, and
+    plain comparisons can be pushed into the Parquet scan.
+    """
+    keep = [F.expr(r.predicate) for r in _by_action(rules, DROP)]
     if not keep:
         return df
     cond = keep[0]

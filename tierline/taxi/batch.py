@@ -21,6 +21,11 @@ from tierline.sources.files import read_files, with_provenance
 from tierline.taxi import schemas as S
 
 
+def typed_rides(raw: DataFrame) -> DataFrame:
+    """The 19 raw ride columns in declared types and names."""
+    return conform(raw, S.RIDE_SCHEMA)
+
+
 def bronze_rides(raw: DataFrame) -> DataFrame:
     """Raw rides as they are, in declared types, stamped with source file and load time."""
     return conform(with_provenance(raw), S.BRONZE_SCHEMA)
@@ -49,7 +54,7 @@ def validated_silver(raw: DataFrame) -> DataFrame:
     aside) without writing anything: reports over the silver rides use it.
     """
     check_ride_ids(raw)
-    return silver_rides(bronze_rides(raw))
+    return silver_rides(typed_rides(raw))
 
 
 def gold_by_location(silver: DataFrame) -> DataFrame:

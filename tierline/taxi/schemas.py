@@ -43,6 +43,8 @@ RIDES_BRONZE_COMMENT = "Live Bronze table for YellowTaxis"
 ZONES_BRONZE_COMMENT = "Live Bronze table for Taxi Zones"
 ZONES_VIEW_COMMENT = "Validated view of the taxi zones"
 
+RIDE_SCHEMA = declared(*RIDE_FIELDS, comments={"RideId": RIDE_KEY_COMMENT})
+
 BRONZE_SCHEMA = declared(
     *RIDE_FIELDS,
     ("FileName", "string"),
