@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +71,8 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._log: dict[str, list] = {}
+        self._published: dict[str, str] = {}
 
     # -- locations -----------------------------------------------------------
     def location(self, name: str) -> str:
@@ -87,34 +89,39 @@ class Lake:
         return f"{self.database}.{name}" if self.database else name
 
     # -- history -------------------------------------------------------------
+    # Each table's history lives in its own folder; the lake keeps the entries
+    # it has read or written in memory, so checking a batch id or finding the
+    # current version needs no Spark job.  One process writes a given table.
+    def _history_path(self, name: str) -> str:
+        return f"{self.history_location}/table_name={name}"
+
     def history(self, name: str | None = None) -> DataFrame:
         """Write history, newest first; one row per committed write."""
-        if path_exists(self.spark, self.history_location):
-            hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_location)
+        path = self.history_location if name is None else self._history_path(name)
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        if name is None:
+            hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(path)
         else:
-            hist = self.spark.createDataFrame([], HISTORY_SCHEMA)
-        if name is not None:
-            hist = hist.where(F.col("table_name") == name)
-        return hist.orderBy(F.col("table_name"), F.col("version").desc())
+            stored = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "table_name"])
+            hist = self.spark.read.schema(stored).parquet(path).withColumn("table_name", F.lit(name))
+        return hist.select(*HISTORY_SCHEMA.fieldNames()).orderBy(F.col("table_name"), F.col("version").desc())
 
     def _entries(self, name: str) -> list:
-        return (
-            self.history(name)
-            .select("version", "batch_id", "path", "operation")
-            .orderBy(F.col("version").desc())
-            .collect()
-        )
+        """Committed writes of ``name`` as (version, batch_id, path, operation) rows, oldest first."""
+        if name not in self._log:
+            rows = self.history(name).select("version", "batch_id", "path", "operation").collect()
+            self._log[name] = sorted(rows, key=lambda r: r["version"])
+        return self._log[name]
 
     def latest(self, name: str):
         """The newest history row of ``name``, or ``None``."""
-        rows = self._entries(name)[:1]
-        return rows[0] if rows else None
+        entries = self._entries(name)
+        return entries[-1] if entries else None
 
     def committed(self, name: str, batch_id: int) -> bool:
         """Whether a write of micro-batch ``batch_id`` to ``name`` is already committed."""
-        return bool(
-            self.history(name).where(F.col("batch_id") == batch_id).limit(1).count()
-        )
+        return any(e["batch_id"] == batch_id for e in self._entries(name))
 
     def record(
         self,
@@ -127,11 +134,15 @@ class Lake:
         """Append one history row for a committed write; returns its version."""
         last = self.latest(name)
         version = 0 if last is None else int(last["version"]) + 1
+        path = path or self.location(name)
+        stored = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "table_name"])
         entry = self.spark.createDataFrame(
-            [(name, version, None, operation, int(rows), batch_id, path or self.location(name))],
-            HISTORY_SCHEMA,
+            [(version, None, operation, int(rows), batch_id, path)], stored
         ).withColumn("written_at", F.current_timestamp())
-        entry.coalesce(1).write.mode("append").parquet(self.history_location)
+        entry.coalesce(1).write.mode("append").parquet(self._history_path(name))
+        self._log[name] = self._entries(name) + [
+            Row(version=version, batch_id=batch_id, path=path, operation=operation)
+        ]
         return version
 
     # -- writes --------------------------------------------------------------
@@ -231,13 +242,21 @@ class Lake:
 
     # -- catalog -------------------------------------------------------------
     def publish(self, spec: TableSpec, path: str, schema: T.StructType | None = None) -> None:
-        """Register the table at ``path`` under ``database.name`` with its comments."""
+        """Register the table at ``path`` under ``database.name`` with its comments.
+
+        Partitions are not copied into the catalog: queries by name discover
+        them from the folders, so an overwrite that adds or removes partition
+        values needs no catalog update.  Registering again is needed only when
+        the table moves (a new snapshot slot).
+        """
         if not self.database:
             return
+        name = self.qualified(spec.name)
+        if self._published.get(name) == path and self.spark.catalog.tableExists(name):
+            return
         spark = self.spark
         schema = schema or spark.read.parquet(path).schema
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        name = self.qualified(spec.name)
         declared = {f.name: f for f in (spec.schema.fields if spec.schema else [])}
         cols = []
         for f in schema.fields:
@@ -246,12 +265,16 @@ class Lake:
             cols.append(f"`{f.name}` {f.dataType.simpleString()}{comment}")
         parts = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         comment = f" COMMENT {_quote(spec.comment)}" if spec.comment else ""
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(
-            f"CREATE TABLE {name} ({', '.join(cols)}) USING parquet{parts}{comment} LOCATION {_quote(path)}"
-        )
-        if spec.partition_by:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        managed = spark.conf.get("spark.sql.hive.manageFilesourcePartitions")
+        spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        try:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(
+                f"CREATE TABLE {name} ({', '.join(cols)}) USING parquet{parts}{comment} LOCATION {_quote(path)}"
+            )
+        finally:
+            spark.conf.set("spark.sql.hive.manageFilesourcePartitions", managed)
+        self._published[name] = path
 
     def publish_view(self, name: str, sql: str, comment: str | None = None) -> None:
         """Register an unstored view ``database.name`` defined by ``sql``."""
