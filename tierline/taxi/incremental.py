@@ -36,8 +36,7 @@ from tierline.operators.quality import ExpectationFailed, drop_violations, expec
 from tierline.operators.summaries import summarize
 from tierline.plans.storage import has_data, make_dirs
 from tierline.plans.tables import Lake, TableSpec
-from tierline.sources.csv_schema import infer_csv_schema
-from tierline.sources.files import stream_csv_text
+from tierline.sources.files import csv_header, stream_csv_text
 from tierline.streaming.runs import CONTINUOUS, TRIGGERED, run_to_completion, start_foreach_batch
 from tierline.taxi import reports as R
 from tierline.taxi import schemas as S
@@ -67,12 +66,19 @@ class IncrementalRides:
 
     # -- schema ----------------------------------------------------------------
     def csv_columns(self) -> list[str]:
-        """Delivery header names, inferred once from the landed files and then kept fixed."""
+        """Delivery header names, taken once from the first-landed file and then kept fixed.
+
+        Every later file must have this header; values are typed from text by
+        the declared ride types, so only the names and their order are fixed here.
+        """
         if self._names is None:
             path = self.lake.location(CSV_SCHEMA.name)
             if not has_data(self.spark, path):
-                inferred = infer_csv_schema(self.spark, self.landing)
-                self.lake.overwrite(CSV_SCHEMA, inferred.coalesce(1))
+                names = csv_header(self.spark, self.landing)
+                header = self.spark.createDataFrame(
+                    list(enumerate(names, start=1)), "position int, column_name string"
+                )
+                self.lake.overwrite(CSV_SCHEMA, header.coalesce(1))
             rows = self.spark.read.parquet(path).orderBy("position").collect()
             self._names = [r["column_name"] for r in rows]
         return self._names
