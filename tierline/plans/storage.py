@@ -62,3 +62,13 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file holding ``text``; fails if the file already exists."""
+    fs, hpath = _hadoop_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()

@@ -19,14 +19,16 @@ Write history doubles as the commit log:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from datetime import datetime, timezone
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.plans.storage import has_data, path_exists
+from tierline.plans.storage import has_data, path_exists, write_new_file
 
 OVERWRITE = "overwrite"
 APPEND = "append"
@@ -57,7 +59,7 @@ class TableSpec:
     schema: T.StructType | None = None
     partition_by: tuple[str, ...] = ()
     comment: str | None = None
-    extra_columns: tuple[str, ...] = field(default_factory=tuple)
+    spread_rows: bool = False
 
 
 def _quote(text: str) -> str:
@@ -101,15 +103,18 @@ class Lake:
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         if name is None:
-            hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(path)
+            hist = self.spark.read.schema(HISTORY_SCHEMA).json(path)
         else:
             stored = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "table_name"])
-            hist = self.spark.read.schema(stored).parquet(path).withColumn("table_name", F.lit(name))
+            hist = self.spark.read.schema(stored).json(path).withColumn("table_name", F.lit(name))
         return hist.select(*HISTORY_SCHEMA.fieldNames()).orderBy(F.col("table_name"), F.col("version").desc())
 
     def _entries(self, name: str) -> list:
         """Committed writes of ``name`` as (version, batch_id, path, operation) rows, oldest first."""
         if name not in self._log:
+            if not path_exists(self.spark, self._history_path(name)):
+                self._log[name] = []
+                return self._log[name]
             rows = self.history(name).select("version", "batch_id", "path", "operation").collect()
             self._log[name] = sorted(rows, key=lambda r: r["version"])
         return self._log[name]
@@ -135,11 +140,17 @@ class Lake:
         last = self.latest(name)
         version = 0 if last is None else int(last["version"]) + 1
         path = path or self.location(name)
-        stored = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "table_name"])
-        entry = self.spark.createDataFrame(
-            [(version, None, operation, int(rows), batch_id, path)], stored
-        ).withColumn("written_at", F.current_timestamp())
-        entry.coalesce(1).write.mode("append").parquet(self._history_path(name))
+        entry = {
+            "version": version,
+            "written_at": datetime.now(timezone.utc).isoformat(),
+            "operation": operation,
+            "num_output_rows": int(rows),
+            "batch_id": batch_id,
+            "path": path,
+        }
+        # One small file per version, created only if absent: two writers of
+        # the same version cannot both commit.
+        write_new_file(self.spark, f"{self._history_path(name)}/{version:020d}.json", json.dumps(entry) + "\n")
         self._log[name] = self._entries(name) + [
             Row(version=version, batch_id=batch_id, path=path, operation=operation)
         ]
@@ -150,9 +161,12 @@ class Lake:
         obs = Observation(f"rows_{spec.name}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if spec.partition_by:
-            # Spread each partition value over tasks by data volume (AQE splits
-            # hot values and merges small ones) instead of one task per value.
-            counted = counted.hint("rebalance", *spec.partition_by)
+            # Size write tasks by data volume with adaptive execution.  Many
+            # partition values: group rows by value (hot values are split, small
+            # ones merged), about one file per value.  Few values (spread_rows):
+            # any task takes any rows and writes one file per value it holds.
+            hint = () if spec.spread_rows else spec.partition_by
+            counted = counted.hint("rebalance", *hint)
             writer = counted.write.mode(mode).partitionBy(*spec.partition_by)
         else:
             writer = counted.write.mode(mode)
@@ -171,7 +185,7 @@ class Lake:
         path = self.location(spec.name)
         rows = self._write(spec, df, path, "overwrite")
         self.record(spec.name, OVERWRITE, rows, batch_id, path)
-        self.publish(spec, path)
+        self.publish(spec, path, df.schema)
         return rows
 
     def append(self, spec: TableSpec, df: DataFrame, batch_id: int | None = None) -> int:
@@ -197,7 +211,7 @@ class Lake:
                     return done
         rows = self._write(spec, df, path, "append")
         self.record(spec.name, APPEND, rows, batch_id, path)
-        self.publish(spec, path)
+        self.publish(spec, path, df.schema)
         return rows
 
     def write_snapshot(self, spec: TableSpec, df: DataFrame, batch_id: int | None = None) -> int:
@@ -213,7 +227,7 @@ class Lake:
         path = f"{self.location(spec.name)}/{slot}"
         rows = self._write(spec, df, path, "overwrite")
         self.record(spec.name, UPSERT, rows, batch_id, path)
-        self.publish(spec, path)
+        self.publish(spec, path, df.schema)
         return rows
 
     # -- reads ---------------------------------------------------------------

@@ -130,13 +130,15 @@ RIDE_TIE_BREAK = (
 )
 
 # Published datasets.
-RIDES_BRONZE = TableSpec("rides_bronze", BRONZE_SCHEMA, ("VendorId",), RIDES_BRONZE_COMMENT)
+RIDES_BRONZE = TableSpec("rides_bronze", BRONZE_SCHEMA, ("VendorId",), RIDES_BRONZE_COMMENT, spread_rows=True)
 RIDES_SILVER = TableSpec("rides_silver", SILVER_SCHEMA, ("PickupLocationId",))
 GOLD_BY_LOCATION = TableSpec("gold_by_location")
 GOLD_BY_DATE = TableSpec("gold_by_date")
 ZONES_BRONZE = TableSpec("zones_bronze", ZONE_SCHEMA, (), ZONES_BRONZE_COMMENT)
 ZONES_SILVER = "zones_silver"
-RIDES_BRONZE_INC = TableSpec("rides_bronze_inc", BRONZE_INC_SCHEMA, ("VendorId",), RIDES_BRONZE_COMMENT)
+RIDES_BRONZE_INC = TableSpec(
+    "rides_bronze_inc", BRONZE_INC_SCHEMA, ("VendorId",), RIDES_BRONZE_COMMENT, spread_rows=True
+)
 RIDES_SILVER_INC = TableSpec("rides_silver_inc", SILVER_INC_STORED, ("PickupLocationId",))
 GOLD_BY_DATE_INC = TableSpec("gold_by_date_inc")
 GOLD_BY_ZONE = TableSpec("gold_by_zone")
