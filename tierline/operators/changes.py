@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.operators.joins import small_side
+
 _WINNER = "_latest"
 
 
@@ -63,33 +65,20 @@ def apply_changes(
     """The target after upserting ``changes`` into ``current`` (which may be ``None``: empty).
 
     ``current`` must carry the sequence columns so later changes compare with
-    the stored version.  Columns bind by name.
+    the stored version.  Columns bind by name.  Only the stored rows whose key
+    occurs in ``changes`` take part in the reduction; the other stored rows
+    pass through without a shuffle.  The changed keys are broadcast when their
+    count is within the broadcast limit, and joined by shuffle otherwise.
     """
     changes = changes.select(*(current.columns if current is not None else changes.columns))
-    merged = changes if current is None else current.unionByName(changes)
-    return latest_per_key(merged, keys, sequence_by, tie_break)
-
-
-def change_kinds(
-    before: DataFrame,
-    after: DataFrame,
-    keys: Sequence[str],
-    version_cols: Sequence[str],
-) -> DataFrame:
-    """Count inserted and updated keys between two versions of an upsert target.
-
-    A key is *inserted* when absent before, *updated* when present before with
-    different ``version_cols``.  Uses one full outer join on the keys (NULL
-    key parts match).
-    """
-    b = before.select(*keys, F.struct(*version_cols).alias("_v"), F.lit(True).alias("_b"))
-    a = after.select(*keys, F.struct(*version_cols).alias("_v"), F.lit(True).alias("_a"))
+    if current is None:
+        return latest_per_key(changes, keys, sequence_by, tie_break)
+    changed = small_side(changes.select(*keys).distinct())
     cond = None
     for k in keys:
-        c = b[k].eqNullSafe(a[k])
+        c = current[k].eqNullSafe(changed[k])
         cond = c if cond is None else cond & c
-    j = b.join(a, cond, "full_outer")
-    return j.agg(
-        F.count_if(b["_b"].isNull() & a["_a"].isNotNull()).alias("inserted"),
-        F.count_if(b["_b"].isNotNull() & a["_a"].isNotNull() & ~b["_v"].eqNullSafe(a["_v"])).alias("updated"),
-    )
+    touched = current.join(changed, cond, "left_semi")
+    untouched = current.join(changed, cond, "left_anti")
+    merged = latest_per_key(touched.unionByName(changes), keys, sequence_by, tie_break)
+    return untouched.unionByName(merged)
