@@ -191,24 +191,29 @@ class Lake:
     def append(self, spec: TableSpec, df: DataFrame, batch_id: int | None = None) -> int:
         """Add ``df``'s rows to the table; returns rows written.
 
-        With a ``batch_id`` the append is idempotent: a batch already in the
-        history is skipped; a batch whose rows were written but not recorded
-        (a stop between the two steps) is recorded without writing again.
-        Rows must then carry the batch id in column ``LoadBatch``.
+        With a ``batch_id`` the append is idempotent.  A batch already in the
+        history is skipped.  Before writing, a small marker notes that the
+        batch started; a replayed batch that finds its marker looks for its
+        rows (column ``LoadBatch`` must carry the batch id) and, if the earlier
+        attempt wrote them, only records the write.  New batches never scan
+        the table.
         """
         path = self.location(spec.name)
         if batch_id is not None:
             if self.committed(spec.name, batch_id):
                 return 0
-            if has_data(self.spark, path):
+            marker = f"{self.root}/_started/{spec.name}/{batch_id}"
+            if path_exists(self.spark, marker):
                 done = (
-                    self.spark.read.parquet(path)
-                    .where(F.col("LoadBatch") == batch_id)
-                    .count()
+                    self.spark.read.parquet(path).where(F.col("LoadBatch") == batch_id).count()
+                    if has_data(self.spark, path)
+                    else 0
                 )
                 if done:
                     self.record(spec.name, APPEND, done, batch_id, path)
                     return done
+            else:
+                write_new_file(self.spark, marker, "")
         rows = self._write(spec, df, path, "append")
         self.record(spec.name, APPEND, rows, batch_id, path)
         self.publish(spec, path, df.schema)
