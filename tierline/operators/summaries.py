@@ -67,7 +67,7 @@ def quantiles(value: str | Column, probabilities: Sequence[float], accuracy: int
     return F.percentile_approx(v, list(probabilities), accuracy)
 
 
-def approx_distinct(value: str | Column, rsd: float = 0.01) -> Column:
+def approx_distinct(value: str | Column, rsd: float = 0.02) -> Column:
     """HyperLogLog++ estimate of distinct non-NULL values (relative standard deviation ``rsd``)."""
     v = F.col(value) if isinstance(value, str) else value
     return F.approx_count_distinct(v, rsd)

@@ -105,7 +105,7 @@ def distinct_cabs_by_day(raw: DataFrame) -> DataFrame:
 
 
 def approx_distinct_cabs_by_day(raw: DataFrame) -> DataFrame:
-    """Estimated distinct cabs and drivers per pickup day (HyperLogLog++, ~1% error), exact ride count."""
+    """Estimated distinct cabs and drivers per pickup day (HyperLogLog++, ~2% relative standard error), exact ride count."""
     return (
         _dated_valid(raw)
         .groupBy("pickup_date")
