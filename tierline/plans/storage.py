@@ -10,20 +10,20 @@ from __future__ import annotations
 
 import hashlib
 import re
-import tempfile
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a local one only when none is set."""
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    It must name storage every executor and a restarted driver can reach;
+    jobs refuse to fall back to a machine-local folder.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tierline-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    if not configured:
+        raise ValueError("set spark.checkpoint.dir to a shared folder, or pass a storage root explicitly")
+    return configured.rstrip("/")
 
 
 def slug(text: str) -> str:

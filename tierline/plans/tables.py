@@ -60,6 +60,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     comment: str | None = None
     spread_rows: bool = False
+    published: bool = True
 
 
 def _quote(text: str) -> str:
@@ -268,7 +269,7 @@ class Lake:
         values needs no catalog update.  Registering again is needed only when
         the table moves (a new snapshot slot).
         """
-        if not self.database:
+        if not self.database or not spec.published:
             return
         name = self.qualified(spec.name)
         if self._published.get(name) == path and self.spark.catalog.tableExists(name):

@@ -42,7 +42,7 @@ from tierline.taxi import reports as R
 from tierline.taxi import schemas as S
 from tierline.taxi.deliveries import change_rows, first_unparseable, typed_rides
 
-CSV_SCHEMA = TableSpec("ride_csv_schema")
+CSV_SCHEMA = TableSpec("ride_csv_schema", published=False)
 
 
 @dataclass
