@@ -39,9 +39,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: str | Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_exact(c: str | Column, type_name: str) -> Column:
@@ -69,11 +72,16 @@ def parse_trimmed(c: str | Column, type_name: str) -> Column:
     """The value of text ``c`` as ``type_name`` after removing surrounding white space.
 
     Empty text and text that does not parse give NULL; strings are kept as
-    delivered.
+    delivered.  Integers need no shape check once trimmed: the cast accepts
+    exactly a sign and digits within range.
     """
-    if type_name.upper() == "STRING":
+    type_name = type_name.upper()
+    if type_name == "STRING":
         return _col(c)
-    return parse_exact(strip_space(c), type_name)
+    text = strip_space(c)
+    if type_name in ("INT", "BIGINT"):
+        return text.try_cast(SPARK_TYPES[type_name])
+    return parse_exact(text, type_name)
 
 
 def is_blank(c: str | Column) -> Column:
