@@ -20,7 +20,6 @@ Write history doubles as the commit log:
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from dataclasses import dataclass
 
@@ -314,13 +313,3 @@ def partition_counts(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(F.col(column).cast("string").alias("partition_value")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-
-
-def columns_of(schema: T.StructType, names: Sequence[str]) -> T.StructType:
-    by = {f.name: f for f in schema.fields}
-    return T.StructType([by[n] for n in names])
-
-
-def with_fields(schema: T.StructType, extra: Mapping[str, T.DataType]) -> T.StructType:
-    """``schema`` plus extra nullable fields at the end."""
-    return T.StructType(list(schema.fields) + [T.StructField(n, t, True) for n, t in extra.items()])

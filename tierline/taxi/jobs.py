@@ -9,8 +9,6 @@ them in a catalog database.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,9 +215,6 @@ def events_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(read_source(spark, data_dir, "events"), EVENT_KEYS, EVENT_SEQUENCE)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
 
 
 # -- delivered ride files, read from the table of delivered lines -------------

@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.dates import date_parts, hour_bucket, minutes_between
-from tierline.operators.changes import latest_per_key
 from tierline.operators.joins import small_side
 from tierline.operators.profile import column_profile
 from tierline.operators.quality import drop_violations, rule_metrics, violated_rule_names
 from tierline.operators.summaries import (
     approx_distinct,
     quantiles,
-    ride_measures,
     summarize,
     top_k,
     top_k_per_group,
@@ -339,8 +337,3 @@ def daily_summary_from_lineitem(lineitem: DataFrame) -> DataFrame:
     rides = valid_raw_rides(rides_from_lineitem(lineitem))
     parts = date_parts("PickupTime")
     return summarize(rides.withColumns(parts), DATE_KEYS)
-
-
-def ride_latest(changes: DataFrame) -> DataFrame:
-    """Latest valid version per ride key among change rows (see ``schemas.RIDE_*``)."""
-    return latest_per_key(changes, S.RIDE_KEYS, S.RIDE_SEQUENCE, S.RIDE_TIE_BREAK)

@@ -102,8 +102,6 @@ ZONE_SCHEMA = declared(
     ("LocationId", "int"), ("Borough", "string"), ("Zone", "string"), ("service_zone", "string")
 )
 
-GOLD_MEASURES = (("TotalRides", "bigint"), ("TotalDistance", "double"), ("TotalAmount", "double"))
-
 # Data-quality rules of the ride and zone datasets.
 VALID_TOTAL_AMOUNT = Expectation("Valid_TotalAmount", "TotalAmount IS NOT NULL AND TotalAmount > 0", DROP)
 VALID_TRIP_DISTANCE = Expectation("Valid_TripDistance", "TripDistance > 0", DROP)
@@ -145,16 +143,3 @@ GOLD_BY_ZONE = TableSpec("gold_by_zone")
 RULE_METRICS_INC = TableSpec("rule_metrics_inc")
 PARSE_ERRORS = TableSpec("delivery_parse_errors")
 DROPPED_RIDES = TableSpec("dropped_rides")
-
-
-def silver_inc_view_columns() -> list[str]:
-    return SILVER_INC_SCHEMA.fieldNames()
-
-
-def ride_text_names() -> list[str]:
-    """Delivery header names in source order."""
-    return list(DELIVERY_TYPES)
-
-
-def field_type(schema: T.StructType, name: str) -> T.DataType:
-    return schema[name].dataType
