@@ -134,6 +134,7 @@ GOLD_BY_LOCATION = TableSpec("gold_by_location")
 GOLD_BY_DATE = TableSpec("gold_by_date")
 ZONES_BRONZE = TableSpec("zones_bronze", ZONE_SCHEMA, (), ZONES_BRONZE_COMMENT)
 ZONES_SILVER = "zones_silver"
+ZONE_RULE_METRICS = TableSpec("zone_rule_metrics")
 RIDES_BRONZE_INC = TableSpec(
     "rides_bronze_inc", BRONZE_INC_SCHEMA, ("VendorId",), RIDES_BRONZE_COMMENT, spread_rows=True
 )

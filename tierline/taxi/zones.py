@@ -24,12 +24,15 @@ def zone_rule_metrics(zones: DataFrame) -> DataFrame:
 def run_zones(spark: SparkSession, zones_path: str, lake: Lake) -> DataFrame:
     """Overwrite the zone bronze table from ``zones_path`` and define the validated view.
 
-    The view is a catalog view over the bronze table when the lake has a
-    database (so it always shows the table's current contents); the returned
-    DataFrame reads it.
+    The passed and dropped counts of ``Valid_LocationId`` are written to the
+    ``zone_rule_metrics`` table.  The view is a catalog view over the bronze
+    table when the lake has a database (so it always shows the table's current
+    contents); the returned DataFrame reads it.
     """
     raw = read_files(spark, zones_path)
     lake.overwrite(S.ZONES_BRONZE, raw)
+    # Rows the view drops, kept with every refresh (one small aggregation).
+    lake.overwrite(S.ZONE_RULE_METRICS, zone_rule_metrics(lake.read(S.ZONES_BRONZE, raw.schema)))
     if lake.database:
         rule = S.VALID_LOCATION_ID.predicate
         lake.publish_view(
