@@ -108,6 +108,11 @@ def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_top_routes(_silver(spark, data_dir))
 
 
+def zone_revenue_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's share of its hour's revenue over the batch silver rides."""
+    return R.zone_revenue_share_by_hour(_silver(spark, data_dir))
+
+
 def trip_duration_quantiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.trip_duration_quantiles_by_zone(_silver(spark, data_dir))
 

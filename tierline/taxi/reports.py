@@ -7,7 +7,7 @@ after checking its size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.dates import date_parts, hour_bucket, minutes_between
@@ -213,6 +213,21 @@ def approx_top_routes(silver: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def zone_revenue_share_by_hour(silver: DataFrame) -> DataFrame:
+    """Each pickup zone's rides, revenue and share of the revenue of its UTC pickup hour.
+
+    Aggregates per (hour, zone) first; the share is a window over the rows of
+    one hour, which number at most the zones, however many rides the hour has.
+    """
+    per_zone = (
+        silver.where(F.col("PickupTime").isNotNull())
+        .groupBy(hour_bucket("PickupTime").alias("pickup_hour"), "PickupLocationId")
+        .agg(F.count(F.lit(1)).alias("rides"), F.sum("TotalAmount").alias("revenue"))
+    )
+    hour_total = F.sum("revenue").over(Window.partitionBy("pickup_hour"))
+    return per_zone.withColumn("revenue_share", F.col("revenue") / hour_total)
+
+
 def trip_duration_quantiles_by_zone(silver: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile trip minutes per pickup zone."""
     q = quantiles(minutes_between("PickupTime", "DropTime"), [0.5, 0.9])
