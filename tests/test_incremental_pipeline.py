@@ -119,3 +119,18 @@ def test_strict_mode_names_file_and_column(spark, scratch):
         pipe.run_bronze()
     assert "b.csv" in str(err.value) and "PassengerCount" in str(err.value)
     assert pipe.bronze().count() == 6
+
+
+def test_change_view_stream_stops_on_missing_ride_id(spark, scratch):
+    from tierline.taxi.streams import changes_to_table
+
+    pipe = make_pipeline(spark, scratch)
+    write_csv(f"{scratch}/landing", "a.csv", FILE_1, LANDED_1)
+    pipe.run_bronze()
+    assert changes_to_table(pipe, "changes").count() == 4
+    # The only row of the next file lacks a ride id and breaks a drop rule too.
+    write_csv(f"{scratch}/landing", "b.csv", FILE_2[:1], LANDED_2, replace={"RideId": "", "TotalAmount": "-1"})
+    pipe.run_bronze()
+    with pytest.raises(Exception) as err:
+        changes_to_table(pipe, "changes")
+    assert "Valid_RideId" in str(err.value)
