@@ -170,6 +170,9 @@ class Lake:
             writer = counted.write.mode(mode).partitionBy(*spec.partition_by)
         else:
             writer = counted.write.mode(mode)
+        # An overwrite replaces the whole table, whatever the session's
+        # partition overwrite mode says.
+        writer = writer.option("partitionOverwriteMode", "static")
         writer.parquet(path)
         try:
             return int(obs.get["rows"])
