@@ -134,3 +134,20 @@ def test_change_view_stream_stops_on_missing_ride_id(spark, scratch):
     with pytest.raises(Exception) as err:
         changes_to_table(pipe, "changes")
     assert "Valid_RideId" in str(err.value)
+
+
+def test_fused_run_gives_the_same_tables(spark, scratch):
+    pipe = make_pipeline(spark, scratch, fused=True)
+    write_csv(f"{scratch}/landing", "a.csv", FILE_1, LANDED_1)
+    pipe.run()
+    write_csv(f"{scratch}/landing", "b.csv", FILE_2, LANDED_2)
+    pipe.run()
+    assert keyed(pipe.silver(), "RideId", "VendorId", "PickupLocationId", "TotalAmount") == [
+        (1, 1, 2, 12.0), (2, 1, 1, 20.0), (2, 2, 2, 5.0), (5, 1, 99, 30.0), (6, 1, 3, 8.0)
+    ]
+    g4 = keyed(pipe.gold_by_zone(), "Zone", "Borough", "TotalRides", "TotalDistance", "TotalAmount")
+    assert g4 == [("Alpha", "North", 1, 3.0, 20.0), ("Beta", "South", 3, 5.0, 25.0)]
+    assert pipe.bronze().count() == 9
+    versions = pipe.lake.history().count()
+    pipe.run()
+    assert pipe.lake.history().count() == versions

@@ -53,7 +53,10 @@ class IncrementalRides:
     for the zone summary.  ``max_files_per_trigger`` bounds how many files one
     micro-batch takes (``None``: all that have landed).  ``strict`` refuses a
     batch holding any value that does not parse as its declared type, naming
-    the file and column.
+    the file and column.  ``fused`` runs one streaming query that appends each
+    micro-batch to bronze and upserts the same rows into silver, so bronze is
+    neither listed nor read again (use one mode per lake: the history keys
+    writes by the batch ids of the query that made them).
     """
 
     spark: SparkSession
@@ -62,6 +65,7 @@ class IncrementalRides:
     zones: Callable[[], DataFrame]
     max_files_per_trigger: int | None = None
     strict: bool = False
+    fused: bool = False
     _names: list[str] | None = field(default=None, repr=False)
 
     # -- schema ----------------------------------------------------------------
@@ -164,6 +168,20 @@ class IncrementalRides:
             batch.unpersist()
         self.refresh_gold(batch_id)
 
+    def _fused_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._bronze_batch(batch, batch_id)
+            typed = typed_rides(batch, ("FileName", "CreatedOn", "LandedAt")) if self.strict else batch
+            self._silver_batch(typed, batch_id)
+        finally:
+            batch.unpersist()
+
+    def start_fused(self, mode: str = TRIGGERED, interval: str = "2 seconds"):
+        return start_foreach_batch(
+            self.bronze_stream(), self._fused_batch, self.lake.checkpoint("fused"), mode, interval
+        )
+
     def refresh_gold(self, batch_id: int | None = None) -> None:
         """Recompute both incremental gold tables from the current silver."""
         silver = self.silver()
@@ -198,6 +216,10 @@ class IncrementalRides:
 
     def run(self) -> None:
         """One triggered run: ingest new files, then upsert and refresh gold.  No new file: no write."""
+        if self.fused:
+            use_utc(self.spark)
+            run_to_completion(self.start_fused())
+            return
         self.run_bronze()
         self.run_silver()
 
@@ -208,6 +230,8 @@ class IncrementalRides:
         bronze write (see :meth:`bronze_ready`).
         """
         use_utc(self.spark)
+        if self.fused:
+            return [self.start_fused(CONTINUOUS, interval)]
         bronze = self.start_bronze(CONTINUOUS, interval)
         while not self.bronze_ready():
             if bronze.exception() is not None:
