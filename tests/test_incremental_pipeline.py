@@ -151,3 +151,24 @@ def test_fused_run_gives_the_same_tables(spark, scratch):
     versions = pipe.lake.history().count()
     pipe.run()
     assert pipe.lake.history().count() == versions
+
+
+def test_backfill_replaces_silver_and_later_files_continue(spark, scratch):
+    from tierline.taxi.deliveries import backfill_silver
+    from rides import CSV_HEADER as HEADER, csv_text
+
+    pipe = make_pipeline(spark, scratch)
+    # The first delivery, as a table of delivered lines, is applied in one batch pass.
+    lines = [("a.csv", LANDED_1, i + 2, *[csv_text(v) for v in r]) for i, r in enumerate(FILE_1)]
+    ddl = "landing_file string, landed_at timestamp, line_no int, " + ", ".join(f"`{c}` string" for c in HEADER)
+    deliveries = spark.createDataFrame(lines, ddl)
+    pipe.backfill(backfill_silver(deliveries), LANDED_1)
+    assert pipe.silver().count() == 4
+    # Its file also lands, with the next one; only the next one is ingested.
+    write_csv(f"{scratch}/landing", "a.csv", FILE_1, LANDED_1)
+    write_csv(f"{scratch}/landing", "b.csv", FILE_2, LANDED_2)
+    pipe.run()
+    assert pipe.bronze().count() == 3
+    assert keyed(pipe.silver(), "RideId", "VendorId", "PickupLocationId", "TotalAmount") == [
+        (1, 1, 2, 12.0), (2, 1, 1, 20.0), (2, 2, 2, 5.0), (5, 1, 99, 30.0), (6, 1, 3, 8.0)
+    ]

@@ -43,6 +43,7 @@ from tierline.taxi import schemas as S
 from tierline.taxi.deliveries import change_rows, first_unparseable, typed_rides
 
 CSV_SCHEMA = TableSpec("ride_csv_schema", published=False)
+BACKFILL_MARK = TableSpec("ride_backfill_mark", published=False)
 
 
 @dataclass
@@ -88,9 +89,22 @@ class IncrementalRides:
         return self._names
 
     # -- bronze ----------------------------------------------------------------
+    def landed_through(self):
+        """Landing time up to which a backfill already applied the deliveries, or ``None``."""
+        if self.lake.latest(BACKFILL_MARK.name) is None:
+            return None
+        return self.lake.read(BACKFILL_MARK).first()["landed_through"]
+
     def bronze_stream(self) -> DataFrame:
-        """Newly landed lines, typed, with source file, load time and landing time."""
+        """Newly landed lines, typed, with source file, load time and landing time.
+
+        Files that landed no later than a backfill's ``landed_through`` are
+        skipped: the backfill already applied them.
+        """
         text = stream_csv_text(self.spark, self.landing, self.csv_columns(), self.max_files_per_trigger)
+        cutoff = self.landed_through()
+        if cutoff is not None:
+            text = text.where(F.col("LandedAt") > F.lit(cutoff))
         keep = ("FileName", "CreatedOn", "LandedAt")
         if self.strict:
             return text
@@ -259,9 +273,16 @@ class IncrementalRides:
             F.sum("failed_rows").cast("bigint").alias("failed_rows"),
         )
 
-    def backfill(self, silver: DataFrame) -> int:
-        """Replace silver with a batch-computed version (see ``deliveries.backfill_silver``)."""
+    def backfill(self, silver: DataFrame, landed_through) -> int:
+        """Replace silver with a batch-computed version and continue after it.
+
+        ``silver`` is, for example, ``deliveries.backfill_silver`` over every
+        delivery that landed up to ``landed_through``.  Later runs ingest only
+        files that landed after that time, so they continue from this state.
+        """
         rows = self.lake.write_snapshot(S.RIDES_SILVER_INC, silver.select(*S.SILVER_INC_STORED.fieldNames()))
+        mark = self.spark.createDataFrame([(landed_through,)], "landed_through timestamp")
+        self.lake.overwrite(BACKFILL_MARK, mark)
         self.refresh_gold()
         return rows
 
