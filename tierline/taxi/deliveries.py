@@ -9,7 +9,7 @@ functions analyse a table of delivered lines (``landing_file``, ``landed_at``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.dates import date_parts
@@ -223,3 +223,44 @@ def replay_steps(deliveries: DataFrame) -> DataFrame:
         "landing_file", "landed_at", "change_rows", "inserted", "updated",
         F.col("silver_rows").cast("bigint").alias("silver_rows"),
     )
+
+
+def correction_log(deliveries: DataFrame) -> DataFrame:
+    """Every delivered correction that changed a ride in silver, with values before and after.
+
+    Per ride key and file, the file's own winning valid version is found with
+    a map-side ``max(struct)``; a window over each key's files in landing
+    order (at most one row per file holding the key) pairs every version with
+    the one it replaced.  Rows appear where pickup zone, distance or amount
+    differ.
+    """
+    rides = delivered_rides(deliveries)
+    rides = rides.where(_valid(rides))
+    order = [F.col(c) for c in S.RIDE_SEQUENCE + S.RIDE_TIE_BREAK]
+    best = rides.groupBy(*S.RIDE_KEYS, "landing_file").agg(
+        F.max(F.struct(*order, F.col("landed_at").alias("_landed"))).alias("_v")
+    )
+    versions = best.select(
+        *S.RIDE_KEYS,
+        "landing_file",
+        F.col("_v._landed").alias("landed_at"),
+        F.col("_v.PickupLocationId").alias("PickupLocationId"),
+        F.col("_v.TripDistance").alias("TripDistance"),
+        F.col("_v.TotalAmount").alias("TotalAmount"),
+        F.col("_v").alias("_rank"),
+    )
+    w = Window.partitionBy(*S.RIDE_KEYS).orderBy("_rank")
+    measured = ("PickupLocationId", "TripDistance", "TotalAmount")
+    paired = versions.select(
+        *S.RIDE_KEYS,
+        "landing_file",
+        "landed_at",
+        *[F.lag(c).over(w).alias(f"before_{c}") for c in measured],
+        *[F.col(c).alias(f"after_{c}") for c in measured],
+        F.lag("landing_file").over(w).alias("_previous"),
+    )
+    changed = None
+    for c in measured:
+        d = ~F.col(f"before_{c}").eqNullSafe(F.col(f"after_{c}"))
+        changed = d if changed is None else changed | d
+    return paired.where(F.col("_previous").isNotNull() & changed).drop("_previous")

@@ -250,6 +250,11 @@ def delivery_replay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.replay_steps(_deliveries(spark, data_dir))
 
 
+def ride_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered correction that changed a ride's zone, distance or amount in silver."""
+    return D.correction_log(_deliveries(spark, data_dir))
+
+
 def deliveries_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: all delivered changes in one batch pass, written as the upserted silver table."""
     lake = lake_for(spark, data_dir, "backfill")
