@@ -36,3 +36,23 @@ def test_duration_quantiles_rank_within_one_percent(spark, data_root):
             lo, hi = bisect.bisect_left(vals, q), bisect.bisect_right(vals, q)
             target = p * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (zone, p)
+
+
+def test_amount_quartiles_rank_within_one_percent(spark, data_root):
+    from tierline.taxi import deliveries as D
+    from tierline.taxi import reports as R
+
+    data_dir = str(data_root / "sf0.01")
+    silver = D.backfill_silver(spark.read.parquet(f"{data_dir}/trip_deliveries.parquet"))
+    got = {(r.PickupYear, r.PickupMonth, r.PickupDay): r for r in R.amount_quantiles_by_day(silver).collect()}
+    values = {}
+    for r in silver.select("PickupYear", "PickupMonth", "PickupDay", "TotalAmount").collect():
+        values.setdefault((r.PickupYear, r.PickupMonth, r.PickupDay), []).append(r.TotalAmount)
+    assert set(got) == set(values)
+    for day, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[day].rides == n and got[day].p25 <= got[day].p50 <= got[day].p75
+        for p, q in ((0.25, got[day].p25), (0.5, got[day].p50), (0.75, got[day].p75)):
+            lo, hi = bisect.bisect_left(vals, q), bisect.bisect_right(vals, q)
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1, (day, p)
