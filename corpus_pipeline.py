@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm import quality
+from tierline.llm.decontamination import find_leaks
 from tierline.llm.shared import saved
 from tierline.llm.simhash_dedup import near_duplicates
+from tierline.llm.vocabulary import tokenizer_spec
+from tierline.llm.word_bpe import encode_digests
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -30,9 +33,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that contain a benchmark item."""
+    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Encode the remaining documents and decode them again: counts and digests of both."""
+    return encode_digests(docs, tokenizer_spec(None, "word_bpe_49k.json"))
+
+
 STAGES: list[tuple[str, Stage]] = [
     ("quality", keep_good_documents),
     ("near_duplicates", keep_one_of_each_group),
+    ("decontamination", drop_benchmark_leaks),
+    ("tokens", tokenize),
 ]
 
 

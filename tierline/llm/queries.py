@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm import quality, sharding
+from tierline.llm.decontamination import find_leaks
+from tierline.llm.license_scan import scan_licenses
 from tierline.llm.shared import scratch_path
 from tierline.llm.simhash_dedup import near_duplicates
 from tierline.llm.token_files import read_tokens, write_tokens
 from tierline.llm.vocabulary import tokenizer_spec
+from tierline.llm.word_bpe import encode_digests
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +52,18 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word-shingle fingerprints differ in at most 2 bits."""
     return near_duplicates(_table(spark, folder, "documents"), words=3, radius=2)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and where it stands."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence text found in the documents, with its coverage and place."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return encode_digests(_table(spark, folder, "documents"), tokenizer_spec(None, "word_bpe_49k.json"))
