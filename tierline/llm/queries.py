@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import quality, sharding
+from tierline.llm import embedding_dedup, quality, sharding
+from tierline.llm.chat import render_perspectives
 from tierline.llm.decontamination import find_leaks
+from tierline.llm.html_text import extract_text
 from tierline.llm.license_scan import scan_licenses
 from tierline.llm.shared import scratch_path
 from tierline.llm.simhash_dedup import near_duplicates
@@ -67,3 +69,18 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return encode_digests(_table(spark, folder, "documents"), tokenizer_spec(None, "word_bpe_49k.json"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels and a cosine of at least 0.98."""
+    return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered from the side of each speaker, with the spans to train on."""
+    return render_perspectives(_table(spark, folder, "conversations"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, folder, "pages"))
