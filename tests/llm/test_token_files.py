@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import ODD, documents
@@ -16,8 +17,8 @@ def spec():
 def test_encoder_equals_tokenizer_on_random_text(spec):
     chars, pick = "ab'st .,!\n\t\r\v\x1c\x1f\x85\xa0\u2003\u200b\u3000é漢9²<|>", random.Random(3)
     texts = ["".join(pick.choices(chars, k=pick.randrange(40))) for _ in range(3000)] + [t for t in ODD if t]
-    expected = [np.array(load(spec).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert TextEncoder(spec)(texts) == expected
+    expected = [np.array(load(spec).encode(t, add_special_tokens=False).ids, "<u4").tolist() for t in texts]
+    assert [ids.tolist() for ids in TextEncoder(spec)(pa.array(texts))] == expected
 
 
 @pytest.mark.parametrize("ids", [[7], [0, 2**32 - 1] * 300, list(range(1000)), [5] * 256, [3] * 255 + [60000] * 2])

@@ -10,17 +10,18 @@ files, on any store it writes to, and a repeated task leaves no second copy.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.shared import utf8
+from tierline.llm.shared import by_size
 from tierline.llm.vocabulary import load
 
 BLOCK = 256
@@ -28,12 +29,14 @@ BLOCK = 256
 PERCENTILE = 0.97
 #: A segment ends with the document that brings it to this many ids.
 SEGMENT = 1 << 19
-#: Ids of text units a worker remembers.
-REMEMBERED = 600_000
+#: Text units whose ids a worker remembers, and bytes of text it encodes at a time.
+REMEMBERED = 1_500_000
+SLICE = 12_000_000
 
 # The characters that the tokenizer's split pattern counts as white space.
-_BLANK = r" \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNIT = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
+_BLANK = " \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Texts where a space touches other white space or an end, or that hold the mark used to cut at spaces.
+_UNEVEN = f"[{_BLANK}] | [{_BLANK}]|^[{_BLANK}]|[{_BLANK}]$|\\x00"
 
 SEGMENT_SCHEMA = (
     "part int, segment int, start long, doc_ids array<long>, lengths array<long>, "
@@ -42,28 +45,55 @@ SEGMENT_SCHEMA = (
 
 
 class TextEncoder:
-    """Encodes texts exactly as a byte-level BPE tokenizer does, asking it once for each unit of text.
+    """Encodes texts exactly as a byte-level BPE tokenizer does, asking it once for each distinct word.
 
-    Such a tokenizer never merges across the start of white space, so a text's ids
-    are those of its units: a word with the white space before it.
+    Such a tokenizer never merges across the start of white space, so a text can be
+    cut before each single space.  Texts with uneven white space are encoded whole.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = load(spec)
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        cut = [_UNIT.findall(t) for t in texts]
-        new = list(set().union(*cut).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*cut))
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; there must be no null."""
+        uneven = pc.match_substring_regex(texts, _UNEVEN)
+        whole = iter(self._ask(texts.filter(uneven).to_pylist()))
+        cut = pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(uneven)), " ", "\0 "), "\0")
+        words = cut.flatten().dictionary_encode()
+        place, ids, ends = self._look_up(words.dictionary.to_pylist())
+        at = place[words.indices.to_numpy()]
+        starts, sizes = (ends - np.diff(ends, prepend=0))[at], np.diff(ends, prepend=0)[at]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        limits = after[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
+        source = np.repeat(starts - after[:-1], sizes)
+        source += np.arange(len(source))
+        plain = iter(np.split(ids[source], limits[1:-1])) if len(cut) else iter(())
+        return [next(whole) if odd else next(plain) for odd in uneven.to_pylist()]
+
+    def _ask(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for at in range(0, len(texts), 4096):
+            for found in self.tokenizer.encode_batch_fast(texts[at : at + 4096], add_special_tokens=False):
+                yield np.array(found.ids, "<u4")
+
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's place in a list of ids that ends at ``ends``; new words are encoded."""
+        place = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(place < 0)
+        new = [words[i] for i in missing]
+        ids, sizes = [self.ids], []
         for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((u, np.array(e.ids, "<u4").tobytes()) for u, e in zip(part, found, strict=True))
-        return [b"".join(map(self.known.__getitem__, units)) for units in cut]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new[at : at + 4096], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
+        first = len(self.ends)
+        place[missing] = np.arange(first, first + len(new))
+        every, ends = np.concatenate(ids), np.concatenate([self.ends, len(self.ids) + np.cumsum(sizes, dtype=np.int64)])
+        if len(self.known) + len(new) <= REMEMBERED:
+            self.known.update(zip(new, range(first, first + len(new)), strict=True))
+            self.ids, self.ends = every, ends
+        return place, every, ends
 
 
 _encoders: dict[int, TextEncoder] = {}
@@ -138,35 +168,32 @@ def write_tokens(docs: DataFrame, path: str, spec: str, end_id: int, key: str =
     columns are ignored.  An empty table writes an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spec)
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = _encoder(shared.value), TaskContext.get().partitionId()
-        number, start, keys, found = 0, 0, [], []
+        number, start, held, keys, found = 0, 0, 0, [], []
 
         def row() -> pa.RecordBatch:
-            lengths = [len(x) // 4 for x in found]
-            fields = {"part": part, "segment": number, "start": start, "doc_ids": keys, "lengths": lengths}
-            return pa.RecordBatch.from_pylist([fields | pack(np.frombuffer(b"".join(found), "<u4"))], schema)
+            fields = {"part": part, "segment": number, "start": start, "doc_ids": keys, "lengths": [len(x) + 1 for x in found[::2]]}
+            return pa.RecordBatch.from_pylist([fields | pack(np.concatenate(found))], schema)
 
-        held = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                some = batch.slice(at, 64)
-                for k, ids in zip(some.column("key").to_pylist(), encode([b.decode() for b in some.column("text").to_pylist()]), strict=True):
+            for some in by_size(batch, "text", SLICE):
+                for k, ids in zip(some.column("key").to_pylist(), encode(some.column("text")), strict=True):
                     keys.append(k)
-                    found.append(ids + end)
-                    held += len(ids) // 4 + 1
+                    found += (ids, end)
+                    held += len(ids) + 1
                     if held >= SEGMENT:
                         yield row()
-                        number, start, keys, found, held = number + 1, start + held, [], [], 0
+                        number, start, held, keys, found = number + 1, start + held, 0, [], []
         if found:
             yield row()
 
     words, longs = pa.binary(), pa.list_(pa.int64())
     schema = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("start", pa.int64()), ("doc_ids", longs), ("lengths", longs)]
                        + [(n, words) for n in ("minimum", "width", "block_start", "packed", "exception_block", "exception_at", "exception")])
-    rows = docs.select(F.col(key).cast("long").alias("key"), utf8(text).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     ordered = rows.repartitionByRange(F.col("key")).sortWithinPartitions("key", "text")
     ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.option("compression", "none").parquet(path)
 
