@@ -35,10 +35,13 @@ def _word_hashes(words: list[str]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) | np.uint64(1)
 
 
-def _shingle_hashes(words: np.ndarray) -> np.ndarray:
-    """A well-mixed hash of every run of WORDS word hashes."""
-    n = len(words) - WORDS + 1
-    total = sum(((words[i : i + n] ^ (words[i : i + n] >> np.uint64(29))) * f for i, f in enumerate(_FACTORS)), np.zeros(n, np.uint64))
+def _shingle_hashes(words: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+    """A well-mixed hash of every run of WORDS word hashes, or of those that start ``at`` some places."""
+    at = np.arange(len(words) - WORDS + 1) if at is None else at
+    total = np.zeros(len(at), np.uint64)
+    for i, factor in enumerate(_FACTORS):
+        word = words[at + i]
+        total += (word ^ (word >> np.uint64(29))) * factor
     total = (total ^ (total >> np.uint64(32))) * _FACTORS[0]
     return total ^ (total >> np.uint64(29))
 
@@ -67,9 +70,11 @@ class Items:
         self.items = [(i, words) for i, words in cut if len(words) >= WORDS]
         self.hash_of = {w: int(h) for _, words in self.items for w, h in zip(words, _word_hashes(words), strict=True)}
         shingles = [_shingle_hashes(_word_hashes(words)) for _, words in self.items]
-        self.shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles]))
-        self.prints = np.array([_fingerprint(s) for s in shingles], np.uint64)
         self.sizes = np.array([len(words) for _, words in self.items], np.int64)
+        sizes = np.repeat(self.sizes, [len(s) for s in shingles])
+        pairs = sorted(set(zip(np.concatenate([np.zeros(0, np.uint64), *shingles]).tolist(), sizes.tolist(), strict=True)))
+        self.shingles, self.shingle_sizes = np.array([h for h, _ in pairs], np.uint64), np.array([n for _, n in pairs], np.int64)
+        self.prints = np.array([_fingerprint(s) for s in shingles], np.uint64)
         near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= BYTE_RADIUS
         self.blocks = [near[:, byte] for byte in self.prints.view(np.uint8).reshape(-1, 8).T]  # [byte of a window, item]
 
@@ -80,18 +85,27 @@ class Items:
             yield i, 1.0, 0, len(words) - 1
         known = np.fromiter(map(self.hash_of.get, words, repeat(0)), np.uint64, len(words))
         full = len(words) - WORDS + 1
-        if full < 1 or not (inside := reduce(np.logical_and, (known[k : k + full] != 0 for k in range(WORDS)))).any():
+        if full < 1 or not len(self.shingles):
             return
-        hit = inside & np.isin(_shingle_hashes(known), self.shingles)
-        if not hit.any():
+        strange = np.cumsum(np.concatenate([[0], known == 0]), dtype=np.int64)
+        at = np.flatnonzero(strange[WORDS:] == strange[:-WORDS])  # shingles made of benchmark words only
+        hashes = _shingle_hashes(known, at)
+        first, last = (np.searchsorted(self.shingles, hashes, side) for side in ("left", "right"))
+        hit = np.flatnonzero(last > first)
+        if not len(hit):
             return
-        before = np.concatenate([[0], np.cumsum(hit)])
+        owners = [self.shingle_sizes[a:b] for a, b in zip(first[hit], last[hit], strict=True)]
+        places, owned = np.repeat(at[hit], [len(o) for o in owners]), np.concatenate(owners)
         best: dict[int, tuple] = {}
-        for size in np.unique(self.sizes):
-            # A window reaches the threshold only if enough of its shingles belong to the benchmark
+        for size in np.unique(owned):
+            # A window reaches the threshold only if enough of its shingles belong to items of its size
             window = min(int(size), len(words)) - WORDS + 1
             least = self.threshold * (window + size - WORDS + 1) / (1 + self.threshold)
-            for start in np.flatnonzero(before[window:] - before[:-window] >= least - 1e-9).tolist():
+            mine = places[owned == size]
+            low, high = max(0, int(mine[0]) - window + 1), min(full - window, int(mine[-1]))
+            starts = np.arange(low, high + 1)
+            inside = np.searchsorted(mine, starts + window) - np.searchsorted(mine, starts)
+            for start in starts[inside >= least - 1e-9].tolist():
                 passage = words[start : start + window + WORDS - 1]
                 mark = _fingerprint(_shingle_hashes(_word_hashes(passage)))
                 candidate = self.sizes == size
