@@ -23,6 +23,12 @@ def keyed(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
+def stored_versions(pipe):
+    """Current versions of bronze and silver; gold is recomputed on every run."""
+    return [pipe.lake.latest(name)["version"] for name in ("rides_bronze_inc", "rides_silver_inc")]
+
+
+
 def test_two_deliveries_upsert_by_key_and_refresh_gold(spark, scratch):
     pipe = make_pipeline(spark, scratch)
     # Odd text made up for the test: NA passenger count, padded tip amount.
@@ -53,10 +59,10 @@ def test_two_deliveries_upsert_by_key_and_refresh_gold(spark, scratch):
     assert metrics[("b.csv", "Valid_TotalAmount")] == (2, 1)
     assert metrics[("a.csv", "Valid_RideId")] == (6, 0)
 
-    # A run with no new file writes nothing.
-    versions = pipe.lake.history().count()
+    # A run with no new file leaves bronze and silver as they are.
+    versions = stored_versions(pipe)
     pipe.run()
-    assert pipe.lake.history().count() == versions
+    assert stored_versions(pipe) == versions
 
     # A restart after the writes but before progress was saved replays the
     # last batch of each query; the replays write nothing.
@@ -67,7 +73,7 @@ def test_two_deliveries_upsert_by_key_and_refresh_gold(spark, scratch):
             if os.path.exists(os.path.join(commits, name)):
                 os.remove(os.path.join(commits, name))
     pipe.run()
-    assert pipe.lake.history().count() == versions
+    assert stored_versions(pipe) == versions
     assert pipe.bronze().count() == 9
     history = pipe.lake.history(S.RIDES_BRONZE_INC.name).collect()
     assert [h.num_output_rows for h in history] == [3, 6]
@@ -148,9 +154,9 @@ def test_fused_run_gives_the_same_tables(spark, scratch):
     g4 = keyed(pipe.gold_by_zone(), "Zone", "Borough", "TotalRides", "TotalDistance", "TotalAmount")
     assert g4 == [("Alpha", "North", 1, 3.0, 20.0), ("Beta", "South", 3, 5.0, 25.0)]
     assert pipe.bronze().count() == 9
-    versions = pipe.lake.history().count()
+    versions = stored_versions(pipe)
     pipe.run()
-    assert pipe.lake.history().count() == versions
+    assert stored_versions(pipe) == versions
 
 
 def test_backfill_replaces_silver_and_later_files_continue(spark, scratch):
@@ -162,7 +168,7 @@ def test_backfill_replaces_silver_and_later_files_continue(spark, scratch):
     lines = [("a.csv", LANDED_1, i + 2, *[csv_text(v) for v in r]) for i, r in enumerate(FILE_1)]
     ddl = "landing_file string, landed_at timestamp, line_no int, " + ", ".join(f"`{c}` string" for c in HEADER)
     deliveries = spark.createDataFrame(lines, ddl)
-    pipe.backfill(backfill_silver(deliveries), LANDED_1)
+    pipe.backfill(backfill_silver(deliveries), deliveries)
     assert pipe.silver().count() == 4
     # Its file also lands, with the next one; only the next one is ingested.
     write_csv(f"{scratch}/landing", "a.csv", FILE_1, LANDED_1)
@@ -172,3 +178,21 @@ def test_backfill_replaces_silver_and_later_files_continue(spark, scratch):
     assert keyed(pipe.silver(), "RideId", "VendorId", "PickupLocationId", "TotalAmount") == [
         (1, 1, 2, 12.0), (2, 1, 1, 20.0), (2, 2, 2, 5.0), (5, 1, 99, 30.0), (6, 1, 3, 8.0)
     ]
+
+
+def test_old_files_and_changed_zones_reach_the_next_run(spark, scratch):
+    from datetime import timedelta
+
+    pipe = make_pipeline(spark, scratch)
+    write_csv(f"{scratch}/landing", "b.csv", FILE_2, LANDED_2)
+    pipe.run()
+    before = pipe.bronze().count()
+    write_csv(f"{scratch}/landing", "a late+file.csv", FILE_1, LANDED_2 - timedelta(days=21))
+    pipe.run()
+    assert pipe.bronze().count() == before + len(FILE_1)
+    assert any(r.FileName.endswith("/a late+file.csv") for r in pipe.bronze().select("FileName").distinct().collect())
+    zones, rides = pipe.gold_by_zone().count(), pipe.bronze().count()
+    assert zones > 0
+    pipe.zones = lambda: spark.createDataFrame([], make_pipeline(spark, scratch).zones().schema)
+    pipe.run()
+    assert pipe.gold_by_zone().count() == 0 and pipe.bronze().count() == rides

@@ -26,7 +26,7 @@ def test_odd_rows_fail_the_ride_id_rule(spark, data_root):
 
 @pytest.mark.parametrize("name", ["events_latest_by_key", "duplicate_rides_report", "zone_name_conflicts",
                                   "unparseable_delivery_values", "ride_version_summary", "late_deliveries_report",
-                                  "ride_correction_log", "delivery_replay_upsert", "delivery_parse_errors"])
+                                  "delivery_parse_errors"])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     odd = str(data_root / "odd")
     assert_matches_sql(getattr(jobs, name)(spark, odd), odd, (SQL_DIR / f"{name}.sql").read_text())

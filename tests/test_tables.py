@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tierline.plans.storage import write_new_file
@@ -40,3 +41,31 @@ def test_snapshots_alternate_slots_and_keep_the_last_committed(spark, scratch):
     assert lake.write_snapshot(spec, spark.range(100), 1) == 0
     assert lake.read(spec).count() == 5
     assert [r.operation for r in lake.history("target").collect()] == ["upsert", "upsert"]
+
+
+def test_replayed_append_writes_only_the_missing_rows(spark, scratch):
+    lake = Lake(spark, scratch)
+    write_new_file(spark, f"{scratch}/_started/events/0", "")
+    lake._write(SPEC, batch(spark, 0, 4), lake.location("events"), "append")
+    whole = batch(spark, 0, 10).union(batch(spark, 0, 1))  # with a repeated row
+    assert lake.append(SPEC, whole, 0) == 11
+    assert sorted(r.id for r in lake.read(SPEC).collect()) == [0, 0, *range(1, 10)]
+
+
+def test_failed_overwrite_keeps_the_old_rows(spark, scratch):
+    lake = Lake(spark, scratch, "failed_case")
+    spec = TableSpec("numbers")
+    lake.overwrite(spec, spark.range(5))
+    with pytest.raises(Exception, match="made to fail"):
+        lake.overwrite(spec, spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).cast("bigint").alias("id")))
+    assert lake.read(spec).count() == spark.table("failed_case.numbers").count() == 5
+
+
+def test_readers_see_every_new_version(spark, scratch):
+    lake, other = Lake(spark, scratch, "versions_case"), Lake(spark, scratch)
+    spec = TableSpec("numbers")
+    for n in (3, 5, 4, 6):
+        lake.overwrite(spec, spark.range(n))
+        lake.append(TableSpec("log"), batch(spark, n, n), n)
+        assert other.read(spec).count() == spark.table("versions_case.numbers").count() == n
+    assert spark.table("versions_case.log").count() == 18

@@ -97,6 +97,9 @@ class Lake:
     def _history_path(self, name: str) -> str:
         return f"{self.history_location}/table_name={name}"
 
+    def _version_path(self, name: str, version: int) -> str:
+        return f"{self._history_path(name)}/{version:020d}.json"
+
     def history(self, name: str | None = None) -> DataFrame:
         """Write history, newest first; one row per committed write."""
         path = self.history_location if name is None else self._history_path(name)
@@ -110,14 +113,16 @@ class Lake:
         return hist.select(*HISTORY_SCHEMA.fieldNames()).orderBy(F.col("table_name"), F.col("version").desc())
 
     def _entries(self, name: str) -> list:
-        """Committed writes of ``name`` as (version, batch_id, path, operation) rows, oldest first."""
-        if name not in self._log:
-            if not path_exists(self.spark, self._history_path(name)):
-                self._log[name] = []
-                return self._log[name]
+        """Committed writes of ``name`` as (version, batch_id, path, operation) rows, oldest first.
+
+        Read again only if another process has committed the next version.
+        """
+        known = self._log.get(name, [])
+        following = int(known[-1]["version"]) + 1 if known else 0
+        if path_exists(self.spark, self._version_path(name, following)):
             rows = self.history(name).select("version", "batch_id", "path", "operation").collect()
-            self._log[name] = sorted(rows, key=lambda r: r["version"])
-        return self._log[name]
+            self._log[name] = known = sorted(rows, key=lambda r: r["version"])
+        return known
 
     def latest(self, name: str):
         """The newest history row of ``name``, or ``None``."""
@@ -150,8 +155,8 @@ class Lake:
         }
         # One small file per version, created only if absent: two writers of
         # the same version cannot both commit.
-        write_new_file(self.spark, f"{self._history_path(name)}/{version:020d}.json", json.dumps(entry) + "\n")
-        self._log[name] = self._entries(name) + [
+        write_new_file(self.spark, self._version_path(name, version), json.dumps(entry) + "\n")
+        self._log[name] = self._log.get(name, []) + [
             Row(version=version, batch_id=batch_id, path=path, operation=operation)
         ]
         return version
@@ -182,14 +187,12 @@ class Lake:
             return df.count()
 
     def overwrite(self, spec: TableSpec, df: DataFrame, batch_id: int | None = None) -> int:
-        """Replace the table's contents with ``df``; returns rows written."""
-        if batch_id is not None and self.committed(spec.name, batch_id):
-            return 0
-        path = self.location(spec.name)
-        rows = self._write(spec, df, path, "overwrite")
-        self.record(spec.name, OVERWRITE, rows, batch_id, path)
-        self.publish(spec, path, df.schema)
-        return rows
+        """Replace the table's contents with ``df``; returns rows written.
+
+        The new contents go to the table's free slot, so a failed write leaves the
+        old ones as they were.
+        """
+        return self._replace(spec, df, OVERWRITE, batch_id)
 
     def append(self, spec: TableSpec, df: DataFrame, batch_id: int | None = None) -> int:
         """Add ``df``'s rows to the table; returns rows written.
@@ -197,27 +200,25 @@ class Lake:
         With a ``batch_id`` the append is idempotent.  A batch already in the
         history is skipped.  Before writing, a small marker notes that the
         batch started; a replayed batch that finds its marker looks for its
-        rows (column ``LoadBatch`` must carry the batch id) and, if the earlier
-        attempt wrote them, only records the write.  New batches never scan
-        the table.
+        rows (column ``LoadBatch`` must carry the batch id) and writes only those
+        that the earlier attempt left out.  New batches never scan the table.
         """
-        path = self.location(spec.name)
+        path, done = self.location(spec.name), 0
         if batch_id is not None:
             if self.committed(spec.name, batch_id):
                 return 0
             marker = f"{self.root}/_started/{spec.name}/{batch_id}"
-            if path_exists(self.spark, marker):
-                done = (
-                    self.spark.read.parquet(path).where(F.col("LoadBatch") == batch_id).count()
-                    if has_data(self.spark, path)
-                    else 0
-                )
-                if done:
-                    self.record(spec.name, APPEND, done, batch_id, path)
-                    return done
-            else:
+            if not path_exists(self.spark, marker):
                 write_new_file(self.spark, marker, "")
-        rows = self._write(spec, df, path, "append")
+            elif path_exists(self.spark, path):
+                stored = self.spark.read.schema(df.schema).parquet(path).where(F.col("LoadBatch") == batch_id)
+                done = stored.count()
+                if done:
+                    # The load time differs between attempts and doesn't identify a row.
+                    same = [c for c in df.columns if c != "CreatedOn"]
+                    missing = df.select(*same).exceptAll(stored.select(*same)).withColumn("CreatedOn", F.current_timestamp())
+                    df = missing.select(*df.columns)
+        rows = done + self._write(spec, df, path, "append")
         self.record(spec.name, APPEND, rows, batch_id, path)
         self.publish(spec, path, df.schema)
         return rows
@@ -227,6 +228,9 @@ class Lake:
 
         ``df`` may read the current version: the new one goes to the other slot.
         """
+        return self._replace(spec, df, UPSERT, batch_id)
+
+    def _replace(self, spec: TableSpec, df: DataFrame, operation: str, batch_id: int | None) -> int:
         if batch_id is not None and self.committed(spec.name, batch_id):
             return 0
         last = self.latest(spec.name)
@@ -234,7 +238,7 @@ class Lake:
         slot = "slot=b" if current and current.endswith("slot=a") else "slot=a"
         path = f"{self.location(spec.name)}/{slot}"
         rows = self._write(spec, df, path, "overwrite")
-        self.record(spec.name, UPSERT, rows, batch_id, path)
+        self.record(spec.name, operation, rows, batch_id, path)
         self.publish(spec, path, df.schema)
         return rows
 
@@ -248,11 +252,13 @@ class Lake:
 
         Reads with the declared schema (plus any extra stored columns) so
         partition columns keep their types and place; an unwritten table
-        reads as empty.
+        reads as empty.  A committed version whose files are gone is an error.
         """
         schema = schema or spec.schema
         path = self.current_path(spec)
-        if path is None or not has_data(self.spark, path):
+        if path is not None and not has_data(self.spark, path):
+            raise FileNotFoundError(f"the committed files of table {spec.name} are missing or incomplete: {path}")
+        if path is None:
             if schema is None:
                 raise ValueError(f"table {spec.name} has not been written")
             return self.spark.createDataFrame([], schema)
@@ -275,6 +281,7 @@ class Lake:
             return
         name = self.qualified(spec.name)
         if self._published.get(name) == path and self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)  # else readers by name look for replaced files
             return
         spark = self.spark
         schema = schema or spark.read.parquet(path).schema

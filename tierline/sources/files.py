@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,18 @@ def read_files(
     return reader.load(paths)
 
 
+def decoded_path(path: Column) -> Column:
+    """A file path as written, from the URI form (``%20`` for a space) that scans report."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def relative_file(col: str, root: str) -> Column:
+    """The part of a file path after the folder ``root`` (with or without a ``file:`` scheme)."""
+    bare = root[len("file:"):] if root.startswith("file:") else root
+    pattern = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(bare.lstrip("/").rstrip("/")) + r"/(.*)$"
+    return F.regexp_extract(F.col(col), pattern, 1)
+
+
 def provenance_columns(landed_at: bool = False) -> dict[str, Column]:
     """Source file path and load time (and optionally the file's modification time).
 
@@ -39,7 +52,7 @@ def provenance_columns(landed_at: bool = False) -> dict[str, Column]:
     query or streaming micro-batch.
     """
     cols = {
-        FILE_NAME: F.col("_metadata.file_path"),
+        FILE_NAME: decoded_path(F.col("_metadata.file_path")),
         CREATED_ON: F.current_timestamp(),
     }
     if landed_at:
@@ -57,18 +70,20 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def csv_options(header_check: bool = True, failfast: bool = False) -> dict[str, str]:
+def csv_options(header_check: bool = True) -> dict[str, str]:
     """Reader options for delivered CSV files.
 
     The header is required.  ``header_check`` compares each file's header with
     the schema's column names and refuses a file whose columns are in another
     order (instead of silently reading misplaced values).  Values are read as
-    delivered: surrounding white space is kept and empty fields become NULL.
+    delivered: surrounding white space is kept, a doubled quote inside a quoted
+    field is one quote, and empty fields become NULL.
     """
     return {
         "header": "true",
         "enforceSchema": "false" if header_check else "true",
-        "mode": "FAILFAST" if failfast else "PERMISSIVE",
+        "mode": "PERMISSIVE",
+        "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
@@ -109,8 +124,8 @@ def stream_csv_text(
 ) -> DataFrame:
     """Incrementally read CSV files landing under ``path`` (any depth), every column as text.
 
-    Each file is read once, tracked by path in the query's checkpoint; files
-    are taken oldest modification time first.  Adds ``FileName``,
+    Each file is read once, whatever its modification time, tracked by path in
+    the query's checkpoint; files are taken oldest modification time first.  Adds ``FileName``,
     ``CreatedOn`` and ``LandedAt`` (the file's modification time).
     """
     reader = (
@@ -118,6 +133,8 @@ def stream_csv_text(
         .options(**csv_options())
         .option("recursiveFileLookup", "true")
         .option("latestFirst", "false")
+        # By default, files a week older than the newest one seen are never read.
+        .option("maxFileAge", "36500d")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

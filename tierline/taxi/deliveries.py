@@ -194,8 +194,10 @@ def replay_steps(deliveries: DataFrame) -> DataFrame:
 
     A key is inserted by the first file holding a valid version of it and
     updated by every later file holding one (a later landing always wins).
+    Fails, as the upsert would, if any line lacks a positive ride id.
     """
     rides = delivered_rides(deliveries)
+    check_fail_rules(rides.select("RideId"), S.RIDE_RULES)
     valid = rides.where(_valid(rides))
     keyed = valid.groupBy(*S.RIDE_KEYS, "landing_file", "landed_at").agg(F.count(F.lit(1)).alias("_n"))
     first = keyed.groupBy(*S.RIDE_KEYS).agg(F.min("landed_at").alias("_first"))
@@ -232,9 +234,10 @@ def correction_log(deliveries: DataFrame) -> DataFrame:
     a map-side ``max(struct)``; a window over each key's files in landing
     order (at most one row per file holding the key) pairs every version with
     the one it replaced.  Rows appear where pickup zone, distance or amount
-    differ.
+    differ.  Fails, as the upsert would, if any line lacks a positive ride id.
     """
     rides = delivered_rides(deliveries)
+    check_fail_rules(rides.select("RideId"), S.RIDE_RULES)
     rides = rides.where(_valid(rides))
     order = [F.col(c) for c in S.RIDE_SEQUENCE + S.RIDE_TIE_BREAK]
     best = rides.groupBy(*S.RIDE_KEYS, "landing_file").agg(

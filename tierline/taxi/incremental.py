@@ -34,16 +34,16 @@ from tierline.functions.dates import use_utc
 from tierline.operators.changes import apply_changes
 from tierline.operators.quality import ExpectationFailed, drop_violations, expect, rule_metrics
 from tierline.operators.summaries import summarize
-from tierline.plans.storage import has_data, make_dirs
+from tierline.plans.storage import make_dirs
 from tierline.plans.tables import Lake, TableSpec
-from tierline.sources.files import csv_header, stream_csv_text
+from tierline.sources.files import csv_header, relative_file, stream_csv_text
 from tierline.streaming.runs import CONTINUOUS, TRIGGERED, run_to_completion, start_foreach_batch
 from tierline.taxi import reports as R
 from tierline.taxi import schemas as S
 from tierline.taxi.deliveries import change_rows, first_unparseable, typed_rides
 
 CSV_SCHEMA = TableSpec("ride_csv_schema", published=False)
-BACKFILL_MARK = TableSpec("ride_backfill_mark", published=False)
+BACKFILLED_FILES = TableSpec("ride_backfilled_files", published=False)
 
 
 @dataclass
@@ -68,6 +68,7 @@ class IncrementalRides:
     strict: bool = False
     fused: bool = False
     _names: list[str] | None = field(default=None, repr=False)
+    _gold_is_fresh: bool = field(default=False, repr=False)
 
     # -- schema ----------------------------------------------------------------
     def csv_columns(self) -> list[str]:
@@ -77,34 +78,26 @@ class IncrementalRides:
         the declared ride types, so only the names and their order are fixed here.
         """
         if self._names is None:
-            path = self.lake.location(CSV_SCHEMA.name)
-            if not has_data(self.spark, path):
+            if self.lake.latest(CSV_SCHEMA.name) is None:
                 names = csv_header(self.spark, self.landing)
                 header = self.spark.createDataFrame(
                     list(enumerate(names, start=1)), "position int, column_name string"
                 )
                 self.lake.overwrite(CSV_SCHEMA, header.coalesce(1))
-            rows = self.spark.read.parquet(path).orderBy("position").collect()
+            rows = self.spark.read.parquet(self.lake.current_path(CSV_SCHEMA)).orderBy("position").collect()
             self._names = [r["column_name"] for r in rows]
         return self._names
 
     # -- bronze ----------------------------------------------------------------
-    def landed_through(self):
-        """Landing time up to which a backfill already applied the deliveries, or ``None``."""
-        if self.lake.latest(BACKFILL_MARK.name) is None:
-            return None
-        return self.lake.read(BACKFILL_MARK).first()["landed_through"]
-
     def bronze_stream(self) -> DataFrame:
         """Newly landed lines, typed, with source file, load time and landing time.
 
-        Files that landed no later than a backfill's ``landed_through`` are
-        skipped: the backfill already applied them.
+        Files that a backfill held are skipped: it already applied them.
         """
         text = stream_csv_text(self.spark, self.landing, self.csv_columns(), self.max_files_per_trigger)
-        cutoff = self.landed_through()
-        if cutoff is not None:
-            text = text.where(F.col("LandedAt") > F.lit(cutoff))
+        if self.lake.latest(BACKFILLED_FILES.name) is not None:
+            applied = self.spark.read.parquet(self.lake.current_path(BACKFILLED_FILES))
+            text = text.join(applied, relative_file("FileName", self.landing) == F.col("landing_file"), "left_anti")
         keep = ("FileName", "CreatedOn", "LandedAt")
         if self.strict:
             return text
@@ -201,6 +194,7 @@ class IncrementalRides:
         silver = self.silver()
         self.lake.overwrite(S.GOLD_BY_DATE_INC, summarize(silver, R.DATE_KEYS), batch_id)
         self.lake.overwrite(S.GOLD_BY_ZONE, R.gold_by_zone(silver, self.zones()), batch_id)
+        self._gold_is_fresh = True
 
     def start_silver(self, mode: str = TRIGGERED, interval: str = "2 seconds"):
         make_dirs(self.spark, self.lake.location(S.RIDES_BRONZE_INC.name))
@@ -229,13 +223,20 @@ class IncrementalRides:
             run_to_completion(self.start_silver())
 
     def run(self) -> None:
-        """One triggered run: ingest new files, then upsert and refresh gold.  No new file: no write."""
+        """One triggered run: ingest new files, upsert their rows, and recompute both gold tables.
+
+        Without a new file, bronze and silver stay as they are; gold is still
+        recomputed, since the zones may have changed.
+        """
+        self._gold_is_fresh = False
         if self.fused:
             use_utc(self.spark)
             run_to_completion(self.start_fused())
-            return
-        self.run_bronze()
-        self.run_silver()
+        else:
+            self.run_bronze()
+            self.run_silver()
+        if not self._gold_is_fresh and self.lake.latest(S.RIDES_SILVER_INC.name) is not None:
+            self.refresh_gold()
 
     def start_continuous(self, interval: str = "2 seconds", poll_seconds: float = 1.0) -> list:
         """Keep both queries running, picking up files as they land; stop them with ``query.stop()``.
@@ -273,16 +274,16 @@ class IncrementalRides:
             F.sum("failed_rows").cast("bigint").alias("failed_rows"),
         )
 
-    def backfill(self, silver: DataFrame, landed_through) -> int:
+    def backfill(self, silver: DataFrame, files: DataFrame) -> int:
         """Replace silver with a batch-computed version and continue after it.
 
         ``silver`` is, for example, ``deliveries.backfill_silver`` over every
-        delivery that landed up to ``landed_through``.  Later runs ingest only
-        files that landed after that time, so they continue from this state.
+        delivery in some files; ``files`` names them in column ``landing_file``,
+        relative to the landing folder.  Later runs ingest every other file,
+        whenever it landed, so they continue from this state.
         """
         rows = self.lake.write_snapshot(S.RIDES_SILVER_INC, silver.select(*S.SILVER_INC_STORED.fieldNames()))
-        mark = self.spark.createDataFrame([(landed_through,)], "landed_through timestamp")
-        self.lake.overwrite(BACKFILL_MARK, mark)
+        self.lake.overwrite(BACKFILLED_FILES, files.select("landing_file").distinct())
         self.refresh_gold()
         return rows
 

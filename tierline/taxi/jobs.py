@@ -262,11 +262,11 @@ def deliveries_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(S.RIDES_SILVER_INC).select(*S.SILVER_INC_SCHEMA.fieldNames())
 
 
-def published_tables(spark: SparkSession, database: str) -> DataFrame:
-    """Every table and view of ``database``: kind, partition columns and row count read in a new session."""
+def published_tables(spark: SparkSession, database: str, names: set[str]) -> DataFrame:
+    """Those tables and views of ``database`` that ``names`` holds: kind, partition columns and row count read in a new session."""
     fresh = spark.newSession()
     rows = []
-    for t in spark.catalog.listTables(database):
+    for t in (t for t in spark.catalog.listTables(database) if t.name in names):
         qualified = f"{database}.{t.name}"
         kind = "view" if (t.tableType or "").upper() == "VIEW" else "table"
         parts = [c.name for c in spark.catalog.listColumns(qualified) if c.isPartition]

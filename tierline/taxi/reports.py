@@ -338,7 +338,7 @@ def rides_from_lineitem(lineitem: DataFrame) -> DataFrame:
         .otherwise(F.col("l_extendedprice"))
     )
     return lineitem.select(
-        (F.col("l_orderkey") + 1).cast("int").alias("RideId"),
+        (F.col("l_orderkey") + 1).cast("bigint").alias("RideId"),
         F.col("l_linenumber").cast("int").alias("VendorId"),
         F.col("l_shipdate").cast("timestamp").alias("PickupTime"),
         (F.col("l_partkey") % 26).cast("int").alias("PickupLocationId"),

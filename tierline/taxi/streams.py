@@ -7,8 +7,6 @@ continues from the checkpoint, so nothing is counted twice across restarts.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +21,6 @@ from tierline.taxi.incremental import IncrementalRides
 from tierline.taxi.zones import valid_zones
 
 
-def relative_file(col: str, root: str) -> Column:
-    """The part of a file path after the folder ``root`` (with or without a ``file:`` scheme)."""
-    bare = root[len("file:"):] if root.startswith("file:") else root
-    pattern = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(bare.lstrip("/").rstrip("/")) + r"/(.*)$"
-    return F.regexp_extract(F.col(col), pattern, 1)
-
-
 def _append_to(pipe: IncrementalRides, spec: TableSpec):
     def handler(batch: DataFrame, batch_id: int) -> None:
         pipe.lake.append(spec, batch.withColumn("LoadBatch", F.lit(batch_id).cast("bigint")), batch_id)
