@@ -19,6 +19,7 @@ from tierline.plans.tables import Lake, partition_counts
 from tierline.sources.files import read_files
 from tierline.taxi import deliveries as D
 from tierline.taxi import reports as R
+from tierline.taxi import reviews
 from tierline.taxi import schemas as S
 from tierline.taxi.batch import bronze_rides, run_batch, validated_silver
 from tierline.taxi import zones as Z
@@ -134,6 +135,10 @@ def cab_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.cab_daily_activity(_raw(spark, data_dir))
 
 
+def double_booked_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.double_booked_cabs(_raw(spark, data_dir))
+
+
 def distinct_cabs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.distinct_cabs_by_day(_raw(spark, data_dir))
 
