@@ -68,7 +68,7 @@ def apply_changes(
     the stored version.  Columns bind by name.  Only the stored rows whose key
     occurs in ``changes`` take part in the reduction; the other stored rows
     pass through without a shuffle.  The changed keys are broadcast when their
-    count is within the broadcast limit, and joined by shuffle otherwise.
+    size is within the broadcast limit, and joined by shuffle otherwise.
     """
     changes = changes.select(*(current.columns if current is not None else changes.columns))
     if current is None:

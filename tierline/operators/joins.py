@@ -1,26 +1,19 @@
-"""Joins against small dimension tables."""
+"""Joins against small tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Most bytes of keys that are shipped whole to every task.
+BROADCAST_BYTES = 32_000_000
 
 
-def small_side(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast when its row count is within ``max_rows``.
+def small_side(keys: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """``keys`` marked for broadcast if their values take at most ``most`` bytes.
 
-    The count is taken on the dimension itself (one cheap job), so the
-    broadcast never depends on an estimate.  Larger dimensions are joined with
-    a shuffle instead, where adaptive execution handles skewed keys.
+    The size is summed over the keys themselves, so the broadcast never depends
+    on an estimate.  Larger sets of keys are left as they are.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def join_dimension(facts: DataFrame, dim: DataFrame, on: Column, how: str = "inner") -> DataFrame:
-    """Join facts to a dimension, broadcasting the dimension when it is provably small."""
-    return facts.join(small_side(dim), on, how)
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in keys.columns), F.lit(0))
+    return F.broadcast(keys) if (keys.agg(F.sum(size)).first()[0] or 0) <= most else keys

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.operators.joins import small_side
-
 _AGGS = {"sum": F.sum, "max": F.max}
 
 
@@ -42,7 +40,7 @@ def running(
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket (per day by default): a small table, ranked in one task.
     before = totals.withColumn("_before", agg(F.col("_total")).over(earlier)).select("_bucket", "_before")
-    joined = d.join(small_side(before), "_bucket", "left")
+    joined = d.join(before, "_bucket", "left")
     if how == "sum":
         combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_inside"), F.lit(0))
         if not inclusive:

@@ -166,12 +166,11 @@ class Lake:
         obs = Observation(f"rows_{spec.name}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if spec.partition_by:
-            # Size write tasks by data volume with adaptive execution.  Many
-            # partition values: group rows by value (hot values are split, small
-            # ones merged), about one file per value.  Few values (spread_rows):
-            # any task takes any rows and writes one file per value it holds.
-            hint = () if spec.spread_rows else spec.partition_by
-            counted = counted.hint("rebalance", *hint)
+            # Many partition values: group rows by value, and let adaptive execution
+            # split hot values and merge small ones, for about one file per value.
+            # Few values (spread_rows): each task writes its own rows, unshuffled.
+            if not spec.spread_rows:
+                counted = counted.hint("rebalance", *spec.partition_by)
             writer = counted.write.mode(mode).partitionBy(*spec.partition_by)
         else:
             writer = counted.write.mode(mode)

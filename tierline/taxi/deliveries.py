@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tierline.functions.dates import date_parts
 from tierline.functions.parsing import is_padded, is_unparseable, parse_trimmed
 from tierline.operators.changes import latest_per_key
-from tierline.operators.joins import small_side
 from tierline.operators.quality import check_fail_rules, drop_violations
 from tierline.operators.running import running
 from tierline.taxi import schemas as S
@@ -147,9 +146,9 @@ def late_deliveries(deliveries: DataFrame) -> DataFrame:
         F.max("pickup").alias("max_pickup"),
     )
     marks = running(per_file, "landed_at", "max_pickup", how="max", inclusive=False, out="watermark")
-    # One mark per file: broadcast when the file count allows, so a file
-    # holding a large share of the lines does not land in one join task.
-    per_file_marks = small_side(marks.select("landing_file", "watermark"))
+    # One mark per file: adaptive execution broadcasts them if they are small,
+    # and splits a file that holds a large share of the lines if not.
+    per_file_marks = marks.select("landing_file", "watermark")
     late = (
         lines.join(per_file_marks, "landing_file")
         .where(F.col("pickup") < F.col("watermark"))

@@ -1,8 +1,8 @@
 """Reports over raw, silver and gold ride data.
 
 Each function takes DataFrames (raw rides, silver rides, zones) and returns a
-lazy plan; nothing is collected.  Joins to zones broadcast the zone list only
-after checking its size.
+lazy plan; nothing is collected.  How the zone list is joined is left to Spark,
+which knows its size.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.dates import date_parts, hour_bucket, minutes_between
-from tierline.operators.joins import small_side
 from tierline.operators.profile import column_profile
 from tierline.operators.quality import drop_violations, rule_metrics, violated_rule_names
 from tierline.operators.summaries import (
@@ -250,7 +249,7 @@ def gold_by_month(silver: DataFrame) -> DataFrame:
 
 def with_pickup_zone(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Every pairing of a ride with a valid zone row on its pickup location."""
-    z = small_side(valid_zones(zones).select("LocationId", "Zone", "Borough"))
+    z = valid_zones(zones).select("LocationId", "Zone", "Borough")
     return silver.join(z, silver["PickupLocationId"] == z["LocationId"], "inner")
 
 
@@ -266,8 +265,8 @@ def gold_by_zone_and_date(silver: DataFrame, zones: DataFrame) -> DataFrame:
 def borough_flow(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Ride flows between pickup and drop boroughs, both ends resolved against valid zones."""
     z = valid_zones(zones).select("LocationId", "Borough")
-    pick = small_side(z.select(F.col("LocationId").alias("_pl"), F.col("Borough").alias("PickupBorough")))
-    drop = small_side(z.select(F.col("LocationId").alias("_dl"), F.col("Borough").alias("DropBorough")))
+    pick = z.select(F.col("LocationId").alias("_pl"), F.col("Borough").alias("PickupBorough"))
+    drop = z.select(F.col("LocationId").alias("_dl"), F.col("Borough").alias("DropBorough"))
     pairs = silver.join(pick, F.col("PickupLocationId") == F.col("_pl")).join(
         drop, F.col("DropLocationId") == F.col("_dl")
     )
@@ -305,7 +304,7 @@ def fare_per_mile_by_borough(silver: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_unmatched_rides(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Rides whose pickup location has no valid zone, summarised per pickup location."""
-    z = small_side(valid_zones(zones).select("LocationId").distinct())
+    z = valid_zones(zones).select("LocationId").distinct()
     unmatched = silver.join(z, silver["PickupLocationId"] == z["LocationId"], "left_anti")
     return summarize(unmatched, ["PickupLocationId"])
 

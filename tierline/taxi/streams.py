@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tierline.functions.dates import hour_bucket
 from tierline.operators.changes import apply_changes
-from tierline.operators.joins import small_side
 from tierline.operators.quality import drop_violations, rule_metrics
 from tierline.plans.tables import TableSpec
 from tierline.streaming.runs import run_to_completion, start_foreach_batch
@@ -43,7 +42,7 @@ def changes_to_table(pipe: IncrementalRides, name: str) -> DataFrame:
 def zone_enrichment_to_table(pipe: IncrementalRides, zones: DataFrame, name: str) -> DataFrame:
     """Each valid ride change joined to its pickup zone (static lookup, broadcast when small)."""
     spec = TableSpec(name)
-    z = small_side(valid_zones(zones).select("LocationId", "Zone", "Borough"))
+    z = valid_zones(zones).select("LocationId", "Zone", "Borough")
     view = pipe.changes_view()
     enriched = view.join(z, view["PickupLocationId"] == z["LocationId"]).select(
         "RideId", "VendorId", "PickupTime", "PickupLocationId", "TotalAmount", "Zone", "Borough"
