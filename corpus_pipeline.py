@@ -22,19 +22,22 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Without labels of both kinds there is nothing to judge by, and all stay.
+    """
     model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score(docs, model).where("predicted = 1").select(*docs.columns)
+    return quality.accepted(docs, model) if len(model.leaf) else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs, words=3, radius=2).where("component_id <=> doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, and documents without an id."""
+    others = near_duplicates(docs, words=3, radius=2).where("component_id <> doc_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item; those without an id stay."""
     leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 

@@ -173,3 +173,16 @@ def score(docs: DataFrame, model: BoostedTrees, text: str = "text", threshold: f
                 yield pa.record_batch([*columns, pa.array(p), pa.array((p >= threshold).astype(np.int32))], [*kept, "score", "predicted"])
 
     return docs.select(*kept, utf8(text).alias("_text")).mapInArrow(apply, shape)
+
+
+def accepted(docs: DataFrame, model: BoostedTrees, text: str = "text", threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, with their columns as they are."""
+    shared, width = docs.sparkSession.sparkContext.broadcast(model), len(docs.columns)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = np.stack([statistics(t.as_py()) for t in batch.column(width)])
+                yield batch.select(list(range(width))).filter(pa.array(shared.value.probability(x) >= threshold))
+
+    return docs.select("*", utf8(text).alias("_utf8")).mapInArrow(keep, docs.schema)
