@@ -55,6 +55,16 @@ def latest_per_key(
     )
 
 
+def split_by_keys(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``current`` whose key occurs in ``changes``, and the others (NULL key parts match NULL)."""
+    changed = small_side(changes.select(*keys).distinct())
+    cond = None
+    for k in keys:
+        c = current[k].eqNullSafe(changed[k])
+        cond = c if cond is None else cond & c
+    return current.join(changed, cond, "left_semi"), current.join(changed, cond, "left_anti")
+
+
 def apply_changes(
     current: DataFrame | None,
     changes: DataFrame,
@@ -73,12 +83,6 @@ def apply_changes(
     changes = changes.select(*(current.columns if current is not None else changes.columns))
     if current is None:
         return latest_per_key(changes, keys, sequence_by, tie_break)
-    changed = small_side(changes.select(*keys).distinct())
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(changed[k])
-        cond = c if cond is None else cond & c
-    touched = current.join(changed, cond, "left_semi")
-    untouched = current.join(changed, cond, "left_anti")
+    touched, untouched = split_by_keys(current, changes, keys)
     merged = latest_per_key(touched.unionByName(changes), keys, sequence_by, tie_break)
     return untouched.unionByName(merged)

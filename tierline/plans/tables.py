@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.plans.storage import has_data, path_exists, write_new_file
+from tierline.plans.storage import has_data, make_dirs, path_exists, write_new_file
 
 OVERWRITE = "overwrite"
 APPEND = "append"
@@ -267,6 +267,20 @@ class Lake:
         df = reader.parquet(path)
         return df.select(*schema.fieldNames()) if schema is not None else df
 
+    def stream(self, spec: TableSpec) -> DataFrame:
+        """The rows appended to a table, as a stream: each one reaches a query once.
+
+        Only a table that grows by appends can be followed.  One that is replaced
+        as a whole has no new rows to tell from old ones, and is refused.
+        """
+        last = self.latest(spec.name)
+        if last is not None and last["operation"] != APPEND:
+            raise ValueError(f"table {spec.name} is replaced by every write, so it cannot feed an incremental table")
+        make_dirs(self.spark, self.location(spec.name))
+        # By default, files a week older than the newest one seen are never read.
+        reader = self.spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
+        return reader.parquet(self.location(spec.name))
+
     # -- catalog -------------------------------------------------------------
     def publish(self, spec: TableSpec, path: str, schema: T.StructType | None = None) -> None:
         """Register the table at ``path`` under ``database.name`` with its comments.

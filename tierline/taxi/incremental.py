@@ -34,7 +34,6 @@ from tierline.functions.dates import use_utc
 from tierline.operators.changes import apply_changes
 from tierline.operators.quality import ExpectationFailed, drop_violations, expect, rule_metrics
 from tierline.operators.summaries import summarize
-from tierline.plans.storage import make_dirs
 from tierline.plans.tables import Lake, TableSpec
 from tierline.sources.files import csv_header, relative_file, stream_csv_text
 from tierline.streaming.runs import CONTINUOUS, TRIGGERED, run_to_completion, start_foreach_batch
@@ -125,9 +124,7 @@ class IncrementalRides:
     # -- change view -----------------------------------------------------------
     def bronze_rows_stream(self) -> DataFrame:
         """Bronze rows added since this query's last run."""
-        return self.spark.readStream.schema(S.BRONZE_INC_SCHEMA).parquet(
-            self.lake.location(S.RIDES_BRONZE_INC.name)
-        )
+        return self.lake.stream(S.RIDES_BRONZE_INC)
 
     def changes_view(self) -> DataFrame:
         """The unstored change view over new bronze rows: rules applied, date parts added.
@@ -197,7 +194,6 @@ class IncrementalRides:
         self._gold_is_fresh = True
 
     def start_silver(self, mode: str = TRIGGERED, interval: str = "2 seconds"):
-        make_dirs(self.spark, self.lake.location(S.RIDES_BRONZE_INC.name))
         return start_foreach_batch(
             self.bronze_rows_stream(), self._silver_batch, self.lake.checkpoint("silver"), mode, interval
         )

@@ -18,6 +18,7 @@ from tierline.plans.storage import default_root, slug
 from tierline.plans.tables import Lake, partition_counts
 from tierline.sources.files import read_files
 from tierline.taxi import deliveries as D
+from tierline.taxi import history
 from tierline.taxi import reports as R
 from tierline.taxi import reviews
 from tierline.taxi import schemas as S
@@ -225,8 +226,6 @@ def events_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(read_source(spark, data_dir, "events"), EVENT_KEYS, EVENT_SEQUENCE)
 
 
-
-
 # -- delivered ride files, read from the table of delivered lines -------------
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "trip_deliveries")
@@ -260,11 +259,14 @@ def ride_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.correction_log(_deliveries(spark, data_dir))
 
 
-def deliveries_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill: all delivered changes in one batch pass, written as the upserted silver table."""
-    lake = lake_for(spark, data_dir, "backfill")
-    lake.write_snapshot(S.RIDES_SILVER_INC, D.backfill_silver(_deliveries(spark, data_dir)))
-    return lake.read(S.RIDES_SILVER_INC).select(*S.SILVER_INC_SCHEMA.fieldNames())
+def silver_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup day: when its latest ride landed, and how many landed after the day."""
+    return reviews.silver_freshness(D.backfill_silver(_deliveries(spark, data_dir)))
+
+
+def daily_gold_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily gold summary as it stood at the end of each landing day."""
+    return history.daily_gold_as_of(_deliveries(spark, data_dir))
 
 
 def published_tables(spark: SparkSession, database: str, names: set[str]) -> DataFrame:

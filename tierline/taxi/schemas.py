@@ -98,6 +98,14 @@ SILVER_INC_STORED = declared(
     comments={"RideId": SILVER_KEY_COMMENT},
 )
 
+HISTORY_SCHEMA = declared(
+    *BUSINESS_FIELDS,
+    ("valid_from", "timestamp"),
+    ("valid_to", "timestamp"),
+    ("repeats", "boolean"),
+    comments={"RideId": SILVER_KEY_COMMENT},
+)
+
 ZONE_SCHEMA = declared(
     ("LocationId", "int"), ("Borough", "string"), ("Zone", "string"), ("service_zone", "string")
 )
@@ -139,6 +147,7 @@ RIDES_BRONZE_INC = TableSpec(
     "rides_bronze_inc", BRONZE_INC_SCHEMA, ("VendorId",), RIDES_BRONZE_COMMENT, spread_rows=True
 )
 RIDES_SILVER_INC = TableSpec("rides_silver_inc", SILVER_INC_STORED, ("PickupLocationId",))
+RIDE_HISTORY = TableSpec("ride_history", HISTORY_SCHEMA)
 GOLD_BY_DATE_INC = TableSpec("gold_by_date_inc")
 GOLD_BY_ZONE = TableSpec("gold_by_zone")
 RULE_METRICS_INC = TableSpec("rule_metrics_inc")
