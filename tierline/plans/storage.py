@@ -39,7 +39,8 @@ def default_root(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark), f"tierline-{slug(app)}", *[slug(p) for p in parts]])
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and the Hadoop file system that holds it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,7 +49,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop-compatible file system."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -59,14 +60,14 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create folder ``path`` (and parents) if missing, so a stream can watch it before data lands."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
 
 
 def write_new_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file holding ``text``; fails if the file already exists."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
