@@ -27,8 +27,8 @@ def _parts(turns: DataFrame) -> DataFrame:
     spread = F.pmod(F.xxhash64("role", "text"), F.ceil(F.col("count") / PART))
     return (
         rows.join(crowded, ["conv_id", "_part"], "left")
-        .withColumn("_turn", F.when(F.col("count").isNotNull(), F.coalesce("turn", last)))
-        .withColumn("_slice", F.when(F.col("count").isNotNull(), spread))
+        .withColumn("_turn", F.when(F.col("count").isNotNull(), F.coalesce("turn", last)).otherwise(0))
+        .withColumn("_slice", F.when(F.col("count").isNotNull(), spread).otherwise(0))
         .groupBy("conv_id", "_part", "_turn", "_slice")
         .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("turn", last).alias("turn"), F.coalesce("role", F.lit("")).alias("role"), "text"))).alias("_turns"))
     )
@@ -73,13 +73,18 @@ def render_perspectives(turns: DataFrame) -> DataFrame:
         return F.struct(after.alias("size"), F.when(turn["role"] == F.col("speaker"), F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("size"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    order = Window.partitionBy("conv_id", "speaker").orderBy("_part", "_turn", "_slice")
-    return (
+    place = ["conv_id", "speaker", "_part", "_turn", "_slice"]
+    rendered = (
         _parts(rows)
         .join(speakers, "conv_id")
         .withColumn("text", F.array_join(F.transform("_turns", lambda t: F.concat(_heading(t["role"], F.col("speaker")), t["text"], F.lit(END))), ""))
         .withColumn("trained", F.aggregate("_turns", nothing, add)["spans"])
-        .withColumn("part", F.row_number().over(order) - 1)
-        .withColumn("start", F.coalesce(F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select("conv_id", "speaker", "part", "start", "text", "trained")
     )
+    # Parts are numbered by their sizes alone, so the words of a long dialogue never meet in one task
+    order = Window.partitionBy("conv_id", "speaker").orderBy("_part", "_turn", "_slice")
+    numbered = rendered.select(*place, F.length("text").alias("_size")).select(
+        *place,
+        (F.row_number().over(order) - 1).alias("part"),
+        F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
+    )
+    return rendered.join(numbered, place).select("conv_id", "speaker", "part", "start", "text", "trained")
