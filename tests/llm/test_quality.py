@@ -28,6 +28,14 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert rows[400].score == rows[401].score  # null and empty
 
 
+def test_documents_that_share_a_key_count_once(spark):
+    texts, labels = sample(100, 3)
+    marks = spark.createDataFrame(list(enumerate(labels)), "doc_id long, quality int")
+    docs = documents(spark, texts)
+    once, often = (quality.train(d, marks) for d in (docs, docs.union(docs).union(docs)))
+    assert once.prior == often.prior and (once.leaf == often.leaf).all()
+
+
 def test_without_labels_every_text_gets_the_prior(spark):
     docs = documents(spark, ["a", None])
     model = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"))

@@ -131,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Fit a model on at most ``sample_rows`` labelled documents, chosen by a hash of their key.
 
     Rows without a key or label are left out.  A key labelled twice counts once,
-    with its lowest label.
+    with its lowest label, and so does a key that several documents share.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
@@ -144,10 +144,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [statistics(t.as_py()).tolist() for t in batch.column("_text")]
-            yield pa.record_batch([batch.column("_label").cast(pa.int32()), pa.array(rows, pa.list_(pa.float32()))], ["label", "x"])
+            yield pa.record_batch([batch.column("_key"), batch.column("_label").cast(pa.int32()), pa.array(rows, pa.list_(pa.float32()))], ["key", "label", "x"])
 
-    data = docs.select(F.col(key).alias("_key"), utf8(text).alias("_text")).join(F.broadcast(chosen), "_key").select("_label", "_text")
-    rows = data.mapInArrow(measure, "label int, x array<float>").toPandas()
+    data = docs.select(F.col(key).alias("_key"), utf8(text).alias("_text")).join(F.broadcast(chosen), "_key").select("_key", "_label", "_text")
+    measured = data.mapInArrow(measure, f"key {data.schema['_key'].dataType.simpleString()}, label int, x array<float>")
+    rows = measured.groupBy("key").agg(F.min("label").alias("label"), F.min("x").alias("x")).toPandas()  # sample_rows at most
     x, y = np.array(rows["x"].tolist()).reshape(len(rows), len(STATISTICS)), rows["label"].to_numpy()
     order = np.lexsort([*x.T, y])  # the model doesn't depend on the order in which rows arrive
     return fit(x[order], y[order])
