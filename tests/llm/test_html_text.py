@@ -26,6 +26,17 @@ def test_page_without_semantic_markup():
     assert lines[0] == "Title" and lines[2] == "Short." and len(lines) == 4
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<article class="post tag-social"><header class="entry-header"><h1>Title</h1></header><p>Words.</p></article>', "Title\nWords."),
+    ('<div class="page has-sidebar"><div class="post-header"><h1>Title</h1></div><p>Some words of the text.</p></div>', "Title\nSome words of the text."),
+    ('<div class="site-header"><p>A slogan for every day.</p></div><main class="content"><p>Words.</p></main>', "Words."),
+    ('<main><p>Words.</p><article class="comment even"><p>I liked these words.</p></article></main>', "Words."),
+    ('<main><p>One <svg class="icon"/> two <button>three.</p><p>Four.</p></main>', "One two three.\nFour."),
+])
+def test_common_ways_to_name_elements(html, text):
+    assert main_text(html) == text
+
+
 @pytest.mark.parametrize("html", ["", " ", "<", "<p", "<p title='x>y", "</div></p>", "<!--", "<script>x", "<a><b><td>", "&#0;&#xFFFFFF;"])
 def test_broken_pages(html):
     assert isinstance(main_text(html), str)

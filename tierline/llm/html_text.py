@@ -29,18 +29,24 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text belongs to the page's surroundings or its controls.
 OUTSIDE = frozenset("nav footer aside form menu dialog search head button select".split())
-_RAW = "script|style|template|noscript|iframe|object|svg|math|canvas|audio|video|textarea|title|select|button"
+# Elements skipped with all they hold.  Those of the first group run to the end of the page if nothing closes them.
+_RAW, _EMBEDDED = "script|style|textarea|title", "template|noscript|iframe|object|svg|math|canvas|audio|video|select|button"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>(?:.*?</\1\s*>|.*\Z)|<(/?)([a-z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*|[^>]*)>|<[!?/][^>]*>|([^<]+|<)",
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<({_EMBEDDED})\b[^>]*(?<!/)>.*?</\2\s*>|<(/?)([a-z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*|[^>]*)>|<[!?/][^>]*>|([^<]+|<)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 # Words in the names of elements, as their authors commonly use them.
 _BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|footer|gdpr|header|"
-    r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?|recommended|related|replies|respond|search|share|sharing|"
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|footer|gdpr|"
+    r"login|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?|recommended|related|replies|respond|search|share|sharing|"
     r"sidebar|signup|social|sponsor(?:ed|s)?|subscribe|tags|toolbar|widgets?)(?:$|[\s_-])|sidebar|cookie|advert", re.I)
+# Names of a page's header, unless they say that it belongs to the article.
+_HEADER = re.compile(r"(?:^|[\s_-])(?<!article.)(?<!entry.)(?<!post.)(?<!story.)(?:header|masthead)(?:$|[\s_-])", re.I)
+# Names that only say what stands elsewhere on the page, such as "has-sidebar".
+_ELSEWHERE = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-][\w-]+", re.I)
+_COMMENT = re.compile(r"(?:^|\s)(?:comment|reply)(?:$|[\s_-])", re.I)
 _CONTENT = re.compile(r"(?:^|[\s_-])(?:article|articlebody|body|content|entry|main|page|post|story|text)(?:$|[\s_-])", re.I)
 
 #: Weights of the classifier, in units of cost; positive speaks for content.
@@ -75,8 +81,12 @@ def _prior(outer: Element, tag: str, attributes: str) -> float:
         return INSIDE_BOILERPLATE
     if attributes:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-        if tag not in ("html", "body", "article", "main") and (_BOILERPLATE.search(names) or _HIDDEN.search(attributes)):
-            return INSIDE_BOILERPLATE
+        if tag in ("article", "main"):  # their names often list the article's topics
+            return INSIDE_BOILERPLATE if _COMMENT.search(names) else INSIDE_ARTICLE
+        if tag not in ("html", "body"):
+            own = _ELSEWHERE.sub("", names)
+            if _BOILERPLATE.search(own) or _HIDDEN.search(attributes) or (outer.prior < INSIDE_ARTICLE and _HEADER.search(own)):
+                return INSIDE_BOILERPLATE
         if _CONTENT.search(names):
             return max(outer.prior, INSIDE_CONTENT)
     return INSIDE_ARTICLE if tag in ("article", "main") else outer.prior
@@ -87,7 +97,7 @@ def blocks(html: str) -> list[Block]:
     stack, made = [Element("", 0)], []
     count, link, block = 0, False, None
     for token in _TOKEN.finditer(html):
-        text = token[5]
+        text = token[6]
         if text is not None:
             if block is None:
                 if text.isspace():
@@ -99,17 +109,17 @@ def blocks(html: str) -> list[Block]:
             if link:
                 block.linked += len(text)
             continue
-        tag = (token[3] or "").lower()
+        tag = (token[4] or "").lower()
         if not tag:
             continue
         if tag == "a":
-            link = not token[2]
+            link = not token[3]
         elif tag == "br":
             if block:
                 block.text.append(" ")
         elif tag in BLOCKS:
             block, link = None, False
-            if token[2]:
+            if token[3]:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
                 if at:
                     del stack[at:]
@@ -118,7 +128,7 @@ def blocks(html: str) -> list[Block]:
                     stack.pop()
                 if tag not in VOID:
                     count += 1
-                    stack.append(Element(tag, count, _prior(stack[-1], tag, token[4])))
+                    stack.append(Element(tag, count, _prior(stack[-1], tag, token[5])))
     for b in made:
         b.text = " ".join(unescape("".join(b.text)).split())
     return [b for b in made if b.text]
