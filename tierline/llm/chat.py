@@ -15,22 +15,26 @@ PART = 128
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
-def _parts(turns: DataFrame) -> DataFrame:
-    """Each dialogue's turns in order, as arrays of bounded length with sortable part keys.
+#: What names a part of a dialogue, in order.
+_PLACE = ["_part", "_turn", "_slice"]
+
+
+def _placed(turns: DataFrame) -> DataFrame:
+    """Turns with the keys of the part that they belong to.
 
     Where turn numbers repeat so often that a part would grow too long, it is cut
     at each number, and within one number by a hash.
     """
     last = F.lit(2**62)  # turns without a number come last
-    rows = turns.withColumn("_part", F.coalesce(F.floor(F.col("turn") / PART), last))
+    rows = turns.select("conv_id", F.coalesce("turn", last).alias("turn"), F.coalesce("role", F.lit("")).alias("role"), "text")
+    rows = rows.withColumn("_part", F.when(F.col("turn") == last, last).otherwise(F.floor(F.col("turn") / PART)))
     crowded = rows.groupBy("conv_id", "_part").count().where(F.col("count") > 4 * PART)
     spread = F.pmod(F.xxhash64("role", "text"), F.ceil(F.col("count") / PART))
     return (
         rows.join(crowded, ["conv_id", "_part"], "left")
-        .withColumn("_turn", F.when(F.col("count").isNotNull(), F.coalesce("turn", last)).otherwise(0))
+        .withColumn("_turn", F.when(F.col("count").isNotNull(), F.col("turn")).otherwise(0))
         .withColumn("_slice", F.when(F.col("count").isNotNull(), spread).otherwise(0))
-        .groupBy("conv_id", "_part", "_turn", "_slice")
-        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("turn", last).alias("turn"), F.coalesce("role", F.lit("")).alias("role"), "text"))).alias("_turns"))
+        .drop("count")
     )
 
 
@@ -73,18 +77,23 @@ def render_perspectives(turns: DataFrame) -> DataFrame:
         return F.struct(after.alias("size"), F.when(turn["role"] == F.col("speaker"), F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("size"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    place = ["conv_id", "speaker", "_part", "_turn", "_slice"]
+    placed = _placed(rows)
     rendered = (
-        _parts(rows)
+        placed.groupBy("conv_id", *_PLACE)
+        .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("_turns"))
         .join(speakers, "conv_id")
         .withColumn("text", F.array_join(F.transform("_turns", lambda t: F.concat(_heading(t["role"], F.col("speaker")), t["text"], F.lit(END))), ""))
         .withColumn("trained", F.aggregate("_turns", nothing, add)["spans"])
     )
     # Parts are numbered by their sizes alone, so the words of a long dialogue never meet in one task
-    order = Window.partitionBy("conv_id", "speaker").orderBy("_part", "_turn", "_slice")
-    numbered = rendered.select(*place, F.length("text").alias("_size")).select(
-        *place,
-        (F.row_number().over(order) - 1).alias("part"),
-        F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
+    size = F.length(_heading(F.col("role"), F.col("speaker"))) + F.col("_length") + len(END)
+    sizes = placed.select("conv_id", *_PLACE, "role", F.length("text").alias("_length")).join(speakers, "conv_id")
+    order = Window.partitionBy("conv_id", "speaker").orderBy(*_PLACE)
+    numbered = (
+        sizes.groupBy("conv_id", "speaker", *_PLACE)
+        .agg(F.sum(size).alias("_size"))
+        .withColumn("part", F.row_number().over(order) - 1)
+        .withColumn("start", F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .drop("_size")
     )
-    return rendered.join(numbered, place).select("conv_id", "speaker", "part", "start", "text", "trained")
+    return rendered.join(numbered, ["conv_id", "speaker", *_PLACE]).select("conv_id", "speaker", "part", "start", "text", "trained")
