@@ -78,13 +78,6 @@ def render_perspectives(turns: DataFrame) -> DataFrame:
 
     nothing = F.struct(F.lit(0).alias("size"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     placed = _placed(rows)
-    rendered = (
-        placed.groupBy("conv_id", *_PLACE)
-        .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("_turns"))
-        .join(speakers, "conv_id")
-        .withColumn("text", F.array_join(F.transform("_turns", lambda t: F.concat(_heading(t["role"], F.col("speaker")), t["text"], F.lit(END))), ""))
-        .withColumn("trained", F.aggregate("_turns", nothing, add)["spans"])
-    )
     # Parts are numbered by their sizes alone, so the words of a long dialogue never meet in one task
     size = F.length(_heading(F.col("role"), F.col("speaker"))) + F.col("_length") + len(END)
     sizes = placed.select("conv_id", *_PLACE, "role", F.length("text").alias("_length")).join(speakers, "conv_id")
@@ -94,6 +87,12 @@ def render_perspectives(turns: DataFrame) -> DataFrame:
         .agg(F.sum(size).alias("_size"))
         .withColumn("part", F.row_number().over(order) - 1)
         .withColumn("start", F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .drop("_size")
     )
-    return rendered.join(numbered, ["conv_id", "speaker", *_PLACE]).select("conv_id", "speaker", "part", "start", "text", "trained")
+    return (
+        placed.groupBy("conv_id", *_PLACE)
+        .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("_turns"))
+        .join(numbered, ["conv_id", *_PLACE])
+        .withColumn("text", F.array_join(F.transform("_turns", lambda t: F.concat(_heading(t["role"], F.col("speaker")), t["text"], F.lit(END))), ""))
+        .withColumn("trained", F.aggregate("_turns", nothing, add)["spans"])
+        .select("conv_id", "speaker", "part", "start", "text", "trained")
+    )
