@@ -1,7 +1,9 @@
 import random
 
+import pytest
+
 from tests.llm.rows import ODD, documents
-from tierline.llm.license_scan import _longest_increasing, align, scan_licenses
+from tierline.llm.license_scan import Templates, _longest_increasing, align, scan_licenses
 from tierline.llm.license_texts import LICENSES
 
 
@@ -38,5 +40,26 @@ def test_every_template_is_found_where_it_stands(spark):
     assert by_doc[n + 3][0].license == "BSD-2-Clause" and by_doc[n + 3][0].coverage < 1
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Released under the BSD License.", []),
+    ("Licensed under the Apache License.", []),
+    ("The second book was released under the same license.", []),
+    ("Released under an MIT-style license.", []),
+    ("Licensed under CC 4.0.", []),
+    ("Distributed under the MIT License.", ["MIT"]),
+    ("Released under the Apache License, Version 2.0.", ["Apache-2.0"]),
+    ("Released under the MIT or Apache License.", ["MIT"]),
+])
+def test_notices_that_differ_in_the_name(text, names):
+    assert [name for name, *_ in Templates(LICENSES, 0.8).find(f"Some words before. {text} Some words after.")] == names
+
+
+def test_other_versions_and_kinds_are_not_taken_for_the_template():
+    known = Templates([("CC-BY-4.0", "Licensed under CC BY 4.0."), ("Own-1", "Licensed under the Own License.")], 0.8)
+    for text in ("Licensed under CC BY 3.0.", "Licensed under CC BY-ND 4.0.", "Licensed under the Other License."):
+        assert known.find(text) == []
+    assert [name for name, *_ in known.find("Licensed under the Own License. Released under CC BY 4.0.")] == ["Own-1", "CC-BY-4.0"]
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []

@@ -3,7 +3,9 @@
 Words that occur once in the text and once in the template are anchors.  The
 longest run of anchors in the same order on both sides is kept, and the gaps
 between them are aligned in the same way.  The share of the template's words
-that find a partner is its coverage.
+that find a partner is its coverage.  Short notices of different licences are
+alike in all but a word or two, so the words that tell licence and version apart
+must all find a partner, whatever the coverage.
 """
 
 from __future__ import annotations
@@ -17,9 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.license_texts import LICENSES
+from tierline.llm.license_texts import KINDS, LICENSES, NAMES
 
 WORD = re.compile(r"\w+")
+_VERSION = re.compile(r"v?\d+")
+#: Words of identifiers that name no licence.
+_JOINING = frozenset("and or with license licence public software".split())
 
 
 def _longest_increasing(values: list[int]) -> list[int]:
@@ -60,17 +65,39 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 
 
 class Templates:
-    """Licence templates, with enough of their longest words as seeds that no sufficient alignment misses all of them."""
+    """Licence templates, and seeds: words of which every sufficient alignment holds one.
+
+    Where a template names its licence, these names are its seeds.  Others have
+    their longest words, one more than an alignment may miss.
+    """
 
     def __init__(self, licenses: list[tuple[str, str]], least: float):
         self.least = least
         self.templates = [(name, WORD.findall(text.lower())) for name, text in licenses]
-        self.seeds = defaultdict(list)
+        self.names = NAMES | {w for name, _ in licenses for w in WORD.findall(name.lower()) if w.isalpha()} - KINDS - _JOINING
+        self.seeds, self.telling = defaultdict(list), []
         for t, (_, words) in enumerate(self.templates):
+            named = [j for j, word in enumerate(words) if word in self.names]
+            self.telling.append([j for j, word in enumerate(words) if self._tells(word)] if named else [])
             spare = int((1 - least) * len(words) + 1e-9)
-            for j in sorted(range(len(words)), key=lambda j: (-len(words[j]), j))[: spare + 1]:
+            for j in named or sorted(range(len(words)), key=lambda j: (-len(words[j]), j))[: spare + 1]:
                 self.seeds[words[j]].append((t, j))
 
+    def _tells(self, word: str) -> bool:
+        """Whether the word tells a licence or version from others."""
+        return word in self.names or word in KINDS or _VERSION.fullmatch(word) is not None
+
+    def _same_license(self, t: int, words: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether all telling words of the template are aligned, with no other telling word between them."""
+        if not self.telling[t]:
+            return True
+        partner = {j: i for i, j in pairs}
+        places = [partner.get(j, -1) for j in self.telling[t]]
+        if -1 in places or sum(map(self._tells, words[places[0] : places[-1] + 1])) > len(places):
+            return False
+        after = words[places[-1] + 1 : places[-1] + 3]
+        return not (after[:1] in (["style"], ["like"]) and after[1:] in (["license"], ["licence"]))
+
     def _windows(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
         """Stretches of the text where a template may lie: (template, first word, end)."""
         starts = defaultdict(set)
@@ -100,7 +127,7 @@ class Templates:
             here = words[first:end]
             if (Counter(here) & Counter(template)).total() >= self.least * len(template) - 1e-9:
                 pairs = align(here, template)
-                if len(pairs) >= self.least * len(template) - 1e-9:
+                if len(pairs) >= self.least * len(template) - 1e-9 and self._same_license(t, here, pairs):
                     found.add((len(pairs), len(pairs) / len(template), name, first + pairs[0][0], first + pairs[-1][0]))
         kept: list[tuple] = []
         for match in sorted(found, key=lambda m: (-m[0], -m[1], m[3], m[2])):
@@ -118,7 +145,8 @@ def scan_licenses(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES, l
     Args:
         docs: Documents; every text is read whole.  Other columns are ignored.
         licenses: Pairs of a name and the wording to look for.
-        least: Least share of a template's words that must be aligned.
+        least: Least share of a template's words that must be aligned.  The words that
+            name a licence, its kind or its version must be aligned in any case.
 
     Returns:
         One row per licence found: ``key``, ``license``, ``coverage``, and ``start`` and

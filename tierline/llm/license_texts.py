@@ -1,5 +1,16 @@
 """Wording of common licence notices and short licence texts, by SPDX identifier."""
 
+#: Words that name a licence or its publisher, besides those of the identifiers.
+NAMES = frozenset(
+    "0bsd affero agpl agplv3 apache artistic boost bsd bsl cc cc0 cddl creative eclipse epl eupl gnu gpl gplv2 gplv3 isc lgpl lgplv2 "
+    "lgplv3 mit mozilla mpl ofl unlicense wtfpl x11 zlib".split()
+)
+#: Words that tell kinds of one licence apart.  Other texts use them too.
+KINDS = frozenset(
+    "alike attribution by clause commercial derivatives derivs later lesser library modified nc nd noderivatives noderivs "
+    "noncommercial only sa share sharealike simplified zero".split()
+)
+
 _BSD_START = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
     "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
