@@ -49,6 +49,13 @@ def test_every_template_is_found_where_it_stands(spark):
     ("Distributed under the MIT License.", ["MIT"]),
     ("Released under the Apache License, Version 2.0.", ["Apache-2.0"]),
     ("Released under the MIT or Apache License.", ["MIT"]),
+    ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0"]),
+    ("Licensed under CC BY 3.0.", ["CC-BY-3.0"]),
+    ("Licensed under the GPLv2+.", ["GPL-2.0-or-later"]),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+    *((f"This library is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published "
+       f"by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.", [name])
+      for kind, version, name in (("General", "2", "GPL-2.0-or-later"), ("Lesser General", "2.1", "LGPL-2.1-or-later"), ("Affero General", "3", "AGPL-3.0-or-later"))),
 ])
 def test_notices_that_differ_in_the_name(text, names):
     assert [name for name, *_ in Templates(LICENSES, 0.8).find(f"Some words before. {text} Some words after.")] == names

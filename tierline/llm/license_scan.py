@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tierline.llm.license_texts import KINDS, LICENSES, NAMES
 
-WORD = re.compile(r"\w+")
+WORD = re.compile(r"\w+|(?<=\d)\+")  # "GPLv2+" also means later versions
 _VERSION = re.compile(r"v?\d+")
 #: Words of identifiers that name no licence.
 _JOINING = frozenset("and or with license licence public software".split())
@@ -85,7 +85,7 @@ class Templates:
 
     def _tells(self, word: str) -> bool:
         """Whether the word tells a licence or version from others."""
-        return word in self.names or word in KINDS or _VERSION.fullmatch(word) is not None
+        return word in self.names or word in KINDS or word == "+" or _VERSION.fullmatch(word) is not None
 
     def _same_license(self, t: int, words: list[str], pairs: list[tuple[int, int]]) -> bool:
         """Whether all telling words of the template are aligned, with no other telling word between them."""
