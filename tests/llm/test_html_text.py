@@ -37,6 +37,15 @@ def test_common_ways_to_name_elements(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("Let <math><mi>x</mi></math> be", "Let x be"),
+    ("<math><semantics><mrow><mi>a</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation encoding='t'>a=\\frac12</annotation></semantics></math>.", "a=1 2."),
+    ('So <span><span><math><mi>y</mi></math></span><span class="katex-html" aria-hidden="true"><span>y</span></span></span> is', "So y is"),
+])
+def test_formulas_are_text(html, text):
+    assert main_text(f"<article><p>{html}</p></article>") == text
+
+
 @pytest.mark.parametrize("html", ["", " ", "<", "<p", "<p title='x>y", "</div></p>", "<!--", "<script>x", "<a><b><td>", "&#0;&#xFFFFFF;"])
 def test_broken_pages(html):
     assert isinstance(main_text(html), str)

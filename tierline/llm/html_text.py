@@ -30,7 +30,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose text belongs to the page's surroundings or its controls.
 OUTSIDE = frozenset("nav footer aside form menu dialog search head button select".split())
 # Elements skipped with all they hold.  Those of the first group run to the end of the page if nothing closes them.
-_RAW, _EMBEDDED = "script|style|textarea|title", "template|noscript|iframe|object|svg|math|canvas|audio|video|select|button"
+_RAW, _EMBEDDED = "script|style|textarea|title", "template|noscript|iframe|object|svg|annotation|annotation-xml|canvas|audio|video|select|button"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<({_EMBEDDED})\b[^>]*(?<!/)>.*?</\2\s*>|<(/?)([a-z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*|[^>]*)>|<[!?/][^>]*>|([^<]+|<)",
     re.S | re.I,
@@ -96,9 +96,13 @@ def blocks(html: str) -> list[Block]:
     """The page's non-empty blocks, in order, without scripts, styles and comments."""
     stack, made = [Element("", 0)], []
     count, link, block = 0, False, None
+    formula, copy = False, 0  # just behind a formula; open spans of a formula's visual copy
     for token in _TOKEN.finditer(html):
         text = token[6]
         if text is not None:
+            if copy:
+                continue
+            formula = False
             if block is None:
                 if text.isspace():
                     continue
@@ -117,8 +121,18 @@ def blocks(html: str) -> list[Block]:
         elif tag == "br":
             if block:
                 block.text.append(" ")
+        elif tag == "math":
+            formula = bool(token[3])
+        elif tag in ("mn", "mtd"):
+            if block and not token[3] and block.text[-1][-1:].isalnum() and (tag == "mtd" or block.text[-1][-1].isdigit()):
+                block.text.append(" ")  # the parts of a fraction are two numbers
+        elif tag == "span":
+            if copy:
+                copy += -1 if token[3] else 1
+            elif formula and not token[3] and _HIDDEN.search(token[5]):
+                copy = 1
         elif tag in BLOCKS:
-            block, link = None, False
+            block, link, formula, copy = None, False, False, 0
             if token[3]:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
                 if at:
