@@ -37,6 +37,20 @@ def test_common_ways_to_name_elements(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<form id="aspnetForm"><input type="hidden" name="state"><article><h1>Title</h1><p>Words.</p></article></form>', "Title\nWords."),
+    ('<form><nav><a href="/">Home</a></nav><input name="q"><main><p>Words.</p><label>Your name</label> <input name="n"></main></form>', "Words."),
+    (f'<form><input name="q"><div><p>{"A sentence of the text. " * 12}</p></div></form>', ("A sentence of the text. " * 12).strip()),
+    ('<div class="layout-sidebar"><article><p>Words.</p></article></div>', "Words."),
+    (f'<div id="layout-sidebar"><h1>Title</h1><p>{"A sentence of the text. " * 12}</p></div>', "Title\n" + ("A sentence of the text. " * 12).strip()),
+    ('<article><p>Words of the page.</p></article><div class="related"><article><p>A teaser.</p></article></div>', "Words of the page."),
+    ('<article><p>Words.</p></article><div id="comments"><article><p>A reader wrote more than the author.</p></article></div>', "Words."),
+    ('<article><p>Words.</p></article><form><p>Get our news by mail, every single day.</p><input name="mail"><button>Go</button></form>', "Words."),
+])
+def test_wrappers_of_the_whole_page(html, text):
+    assert main_text(f"<body>{html}</body>") == text
+
+
 @pytest.mark.parametrize("html, text", [
     ("Let <math><mi>x</mi></math> be", "Let x be"),
     ("<math><semantics><mrow><mi>a</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation encoding='t'>a=\\frac12</annotation></semantics></math>.", "a=1 2."),

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from html import unescape
 
 import pyarrow as pa
@@ -28,7 +28,7 @@ BLOCKS = frozenset(
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text belongs to the page's surroundings or its controls.
-OUTSIDE = frozenset("nav footer aside form menu dialog search head button select".split())
+OUTSIDE = frozenset("nav footer aside menu dialog search head button select".split())
 # Elements skipped with all they hold.  Those of the first group run to the end of the page if nothing closes them.
 _RAW, _EMBEDDED = "script|style|textarea|title", "template|noscript|iframe|object|svg|annotation|annotation-xml|canvas|audio|video|select|button"
 _TOKEN = re.compile(
@@ -36,6 +36,7 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_INPUT = re.compile(r"type\s*=\s*[\"']?hidden|(?:^|\s)disabled(?:\s|=|/|$)", re.I)  # inputs that take nothing
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 # Words in the names of elements, as their authors commonly use them.
 _BOILERPLATE = re.compile(
@@ -47,22 +48,49 @@ _HEADER = re.compile(r"(?:^|[\s_-])(?<!article.)(?<!entry.)(?<!post.)(?<!story.)
 # Names that only say what stands elsewhere on the page, such as "has-sidebar".
 _ELSEWHERE = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-][\w-]+", re.I)
 _COMMENT = re.compile(r"(?:^|\s)(?:comment|reply)(?:$|[\s_-])", re.I)
+# Names of what readers wrote, which reads like the text of an article.
+_DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
 _CONTENT = re.compile(r"(?:^|[\s_-])(?:article|articlebody|body|content|entry|main|page|post|story|text)(?:$|[\s_-])", re.I)
 
 #: Weights of the classifier, in units of cost; positive speaks for content.
 INSIDE_ARTICLE, INSIDE_CONTENT, INSIDE_BOILERPLATE = 6.0, 1.5, -6.0
+#: Characters for each control from which a form is taken for a wrapper of text, and up to which text beside a control is its label.
+FORM_TEXT = 200
 START, LONG_TEXT, SENTENCE, LINKS, TITLE, LIST_ITEM = -0.6, 1.5, 0.5, -3.0, 0.8, -0.3
 #: Cost of a cut between neighbours in the page, and between neighbours within one parent element.
 NEXT, SIBLING = 0.4, 0.6
 
 
+@dataclass(eq=False)
+class Wrapper:
+    """A form, or an element whose name speaks for boilerplate.  What it holds shows whether it wraps the page's own text."""
+
+    form: bool
+    outer: Wrapper | None
+    in_form: bool = False
+    discussion: bool = False
+    text: int = 0
+    controls: int = 0
+    article: bool = False
+    heading: bool = False
+    structure: bool = False
+    boilerplate: bool = False
+
+    def holds_page(self, page: int, articles: int) -> bool:
+        """Whether this is a mere wrapper, given the characters in the page and its articles outside of boilerplate elements."""
+        if self.form:
+            return self.article or self.heading or self.structure or self.text >= FORM_TEXT * self.controls
+        return not self.discussion and 2 * self.text >= page and (self.article or (self.heading and not articles))
+
+
 @dataclass
 class Element:
-    """An open element: ``prior`` is what its ancestors and its own names say about text inside."""
+    """An open element: ``prior`` is what its ancestors and its own names say about text inside, unless a wrapper says otherwise."""
 
     tag: str
     number: int
     prior: float = 0.0
+    wrapper: Wrapper | None = None
 
 
 @dataclass
@@ -73,29 +101,41 @@ class Block:
     place: int
     text: list[str] = field(default_factory=list)
     linked: int = 0
+    control: bool = False
 
 
-def _prior(outer: Element, tag: str, attributes: str) -> float:
-    """What an element says about its text; the innermost element with an opinion decides."""
+def _open(outer: Element, tag: str, number: int, attributes: str) -> Element:
+    """A new element, with what it says about its text; the innermost element with an opinion decides."""
+    made = Element(tag, number, outer.prior, outer.wrapper)
     if outer.prior == INSIDE_BOILERPLATE or tag in OUTSIDE or (tag == "header" and outer.prior < INSIDE_ARTICLE):
-        return INSIDE_BOILERPLATE
+        made.prior = INSIDE_BOILERPLATE
+        return made
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
+    if tag in ("article", "main"):  # their names often list the article's topics
+        made.prior = INSIDE_BOILERPLATE if _COMMENT.search(names) else INSIDE_ARTICLE
+        if outer.wrapper:
+            outer.wrapper.article |= made.prior == INSIDE_ARTICLE
+        return made
+    if tag == "h1" and outer.wrapper:
+        outer.wrapper.heading = True
+    if tag == "form":
+        made.wrapper = Wrapper(True, outer.wrapper, True)
     if attributes:
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-        if tag in ("article", "main"):  # their names often list the article's topics
-            return INSIDE_BOILERPLATE if _COMMENT.search(names) else INSIDE_ARTICLE
-        if tag not in ("html", "body"):
-            own = _ELSEWHERE.sub("", names)
-            if _BOILERPLATE.search(own) or _HIDDEN.search(attributes) or (outer.prior < INSIDE_ARTICLE and _HEADER.search(own)):
-                return INSIDE_BOILERPLATE
-        if _CONTENT.search(names):
-            return max(outer.prior, INSIDE_CONTENT)
-    return INSIDE_ARTICLE if tag in ("article", "main") else outer.prior
+        own = _ELSEWHERE.sub("", names) if tag not in ("html", "body") else ""
+        if tag not in ("html", "body") and _HIDDEN.search(attributes):
+            made.prior = INSIDE_BOILERPLATE
+        elif tag != "form" and (_BOILERPLATE.search(own) or (outer.prior < INSIDE_ARTICLE and _HEADER.search(own))):
+            made.wrapper = Wrapper(False, outer.wrapper, outer.wrapper is not None and outer.wrapper.in_form, _DISCUSSION.search(own) is not None)
+        elif _CONTENT.search(names):
+            made.prior = max(outer.prior, INSIDE_CONTENT)
+    return made
 
 
 def blocks(html: str) -> list[Block]:
     """The page's non-empty blocks, in order, without scripts, styles and comments."""
     stack, made = [Element("", 0)], []
-    count, link, block = 0, False, None
+    count, link, block, wrappers = 0, False, None, []
+    control = False  # whether the next text stands beside a control
     formula, copy = False, 0  # just behind a formula; open spans of a formula's visual copy
     for token in _TOKEN.finditer(html):
         text = token[6]
@@ -109,12 +149,23 @@ def blocks(html: str) -> list[Block]:
                 grand = stack[-2] if stack[-1].tag in ("p", "li", "td", "th", "dd", "dt") or stack[-1].tag[:1] == "h" else stack[-1]
                 block = Block(stack[-1], grand.number)
                 made.append(block)
+            block.control |= control
+            control = False
             block.text.append(text)
             if link:
                 block.linked += len(text)
             continue
-        tag = (token[4] or "").lower()
-        if not tag:
+        tag = (token[4] or token[1] or token[2] or "").lower()
+        wrapper = stack[-1].wrapper
+        if wrapper and not token[3]:
+            counted = tag in ("select", "button", "textarea") or (tag == "input" and not _INPUT.search(token[5]))
+            wrapper.controls += counted
+            wrapper.structure |= tag in ("nav", "header", "footer")
+            if (counted and tag != "button") or tag == "label":
+                control = block is None
+                if block:
+                    block.control = True
+        if not token[4]:
             continue
         if tag == "a":
             link = not token[3]
@@ -132,7 +183,7 @@ def blocks(html: str) -> list[Block]:
             elif formula and not token[3] and _HIDDEN.search(token[5]):
                 copy = 1
         elif tag in BLOCKS:
-            block, link, formula, copy = None, False, False, 0
+            block, link, control, formula, copy = None, False, False, False, 0
             if token[3]:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
                 if at:
@@ -142,10 +193,40 @@ def blocks(html: str) -> list[Block]:
                     stack.pop()
                 if tag not in VOID:
                     count += 1
-                    stack.append(Element(tag, count, _prior(stack[-1], tag, token[5])))
+                    stack.append(_open(stack[-1], tag, count, token[5]))
+                    if stack[-1].wrapper is not stack[-2].wrapper:
+                        wrappers.append(stack[-1].wrapper)
     for b in made:
         b.text = " ".join(unescape("".join(b.text)).split())
-    return [b for b in made if b.text]
+    made = [b for b in made if b.text]
+    if wrappers:
+        _judge(wrappers, made)
+    return made
+
+
+def _judge(wrappers: list[Wrapper], found: list[Block]) -> None:
+    """Settle what forms and named elements say about their text, once all that they hold is known."""
+    page = articles = 0
+    for b in found:
+        if b.parent.prior != INSIDE_BOILERPLATE:
+            page += len(b.text)
+            if b.parent.wrapper:
+                b.parent.wrapper.text += len(b.text)
+            elif b.parent.prior == INSIDE_ARTICLE:
+                articles += len(b.text)
+    for w in reversed(wrappers):
+        if w.outer:
+            w.outer.text += w.text
+            w.outer.controls += w.controls
+            w.outer.article |= w.article
+            w.outer.heading |= w.heading
+            w.outer.structure |= w.structure
+    for w in wrappers:
+        w.boilerplate = (w.outer is not None and w.outer.boilerplate) or not w.holds_page(page, articles)
+    for b in found:
+        w = b.parent.wrapper
+        if w and (w.boilerplate or (w.in_form and b.control and len(b.text) < FORM_TEXT)):
+            b.parent = replace(b.parent, prior=INSIDE_BOILERPLATE)
 
 
 def gain(block: Block) -> float:
