@@ -51,6 +51,22 @@ def test_wrappers_of_the_whole_page(html, text):
     assert main_text(f"<body>{html}</body>") == text
 
 
+LONG = ("A sentence of the text. " * 12).strip()
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<section id="related-work"><h2>Related work</h2><p>Few words.</p></section>', "Related work\nFew words."),
+    ('<div class="section level2" id="search"><h2 id="menu">Menu</h2><p>Few words.</p></div>', "Menu\nFew words."),
+    ('<section id="cookie-dough" aria-label="Cookie dough"><p>Mix it.</p></section>', "Mix it."),
+    (f'<div class="notice"><h2>Notice</h2><p>{LONG}</p></div>', f"Notice\n{LONG}"),
+    ('<div class="notice"><p>We have changed our terms.</p></div>', ""),
+    (f'<div class="comments"><p>{LONG}</p></div>', ""),
+    ('<div class="related-posts"><h3><a href="/a">One</a></h3><p>What the first is about.</p><h3><a href="/b">Two</a></h3><p>And the other.</p></div>', ""),
+])
+def test_names_inside_an_article(html, text):
+    assert main_text(f"<article><h1>Title</h1><p>Words.</p>{html}</article>") == f"Title\nWords.\n{text}".strip()
+
+
 @pytest.mark.parametrize("html, text", [
     ("Let <math><mi>x</mi></math> be", "Let x be"),
     ("<math><semantics><mrow><mi>a</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation encoding='t'>a=\\frac12</annotation></semantics></math>.", "a=1 2."),

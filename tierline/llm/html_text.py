@@ -36,6 +36,10 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# The same without names that generators derive from an article's headings.
+_STYLES = re.compile(r"(?:^|\s)(?:class|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_SECTION = re.compile(r"(?:^|\s)section(?:\s|$)", re.I)
+_MAIN = re.compile(r"(?:^|\s)role\s*=\s*[\"']?(?:main|article)\b", re.I)
 _INPUT = re.compile(r"type\s*=\s*[\"']?hidden|(?:^|\s)disabled(?:\s|=|/|$)", re.I)  # inputs that take nothing
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 # Words in the names of elements, as their authors commonly use them.
@@ -56,6 +60,9 @@ _CONTENT = re.compile(r"(?:^|[\s_-])(?:article|articlebody|body|content|entry|ma
 INSIDE_ARTICLE, INSIDE_CONTENT, INSIDE_BOILERPLATE = 6.0, 1.5, -6.0
 #: Characters for each control from which a form is taken for a wrapper of text, and up to which text beside a control is its label.
 FORM_TEXT = 200
+#: Weight of a boilerplate name inside an article, the share of it that running text can take away, and how many characters take it all.
+#: Text runs in blocks of at least LONG characters outside of links.
+NAMED, OUTWEIGHED, RUNNING, LONG = -10.0, 0.7, 400, 200
 START, LONG_TEXT, SENTENCE, LINKS, TITLE, LIST_ITEM = -0.6, 1.5, 0.5, -3.0, 0.8, -0.3
 #: Cost of a cut between neighbours in the page, and between neighbours within one parent element.
 NEXT, SIBLING = 0.4, 0.6
@@ -69,12 +76,15 @@ class Wrapper:
     outer: Wrapper | None
     in_form: bool = False
     discussion: bool = False
+    in_article: bool = False
     text: int = 0
     controls: int = 0
     article: bool = False
     heading: bool = False
     structure: bool = False
+    running: int = 0
     boilerplate: bool = False
+    weight: float = 0.0
 
     def holds_page(self, page: int, articles: int) -> bool:
         """Whether this is a mere wrapper, given the characters in the page and its articles outside of boilerplate elements."""
@@ -102,6 +112,7 @@ class Block:
     text: list[str] = field(default_factory=list)
     linked: int = 0
     control: bool = False
+    named: float = 0.0
 
 
 def _open(outer: Element, tag: str, number: int, attributes: str) -> Element:
@@ -111,7 +122,7 @@ def _open(outer: Element, tag: str, number: int, attributes: str) -> Element:
         made.prior = INSIDE_BOILERPLATE
         return made
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-    if tag in ("article", "main"):  # their names often list the article's topics
+    if tag in ("article", "main") or (attributes and tag != "body" and _MAIN.search(attributes)):  # their names often list the article's topics
         made.prior = INSIDE_BOILERPLATE if _COMMENT.search(names) else INSIDE_ARTICLE
         if outer.wrapper:
             outer.wrapper.article |= made.prior == INSIDE_ARTICLE
@@ -121,11 +132,17 @@ def _open(outer: Element, tag: str, number: int, attributes: str) -> Element:
     if tag == "form":
         made.wrapper = Wrapper(True, outer.wrapper, True)
     if attributes:
-        own = _ELSEWHERE.sub("", names) if tag not in ("html", "body") else ""
+        own = "" if tag in ("html", "body") else names
+        if own and outer.prior >= INSIDE_ARTICLE:
+            styles = " ".join(a or b or c for a, b, c in _STYLES.findall(attributes))
+            if tag not in ("div", "ul", "ol") or _SECTION.search(styles):
+                own = styles
+        own = _ELSEWHERE.sub("", own)
         if tag not in ("html", "body") and _HIDDEN.search(attributes):
             made.prior = INSIDE_BOILERPLATE
         elif tag != "form" and (_BOILERPLATE.search(own) or (outer.prior < INSIDE_ARTICLE and _HEADER.search(own))):
-            made.wrapper = Wrapper(False, outer.wrapper, outer.wrapper is not None and outer.wrapper.in_form, _DISCUSSION.search(own) is not None)
+            in_form = outer.wrapper is not None and outer.wrapper.in_form
+            made.wrapper = Wrapper(False, outer.wrapper, in_form, _DISCUSSION.search(own) is not None, outer.prior >= INSIDE_ARTICLE)
         elif _CONTENT.search(names):
             made.prior = max(outer.prior, INSIDE_CONTENT)
     return made
@@ -212,27 +229,38 @@ def _judge(wrappers: list[Wrapper], found: list[Block]) -> None:
             page += len(b.text)
             if b.parent.wrapper:
                 b.parent.wrapper.text += len(b.text)
+                plain = len(b.text) - b.linked
+                b.parent.wrapper.running += plain if plain >= LONG else 0
             elif b.parent.prior == INSIDE_ARTICLE:
                 articles += len(b.text)
     for w in reversed(wrappers):
         if w.outer:
             w.outer.text += w.text
+            w.outer.running += w.running
             w.outer.controls += w.controls
             w.outer.article |= w.article
             w.outer.heading |= w.heading
             w.outer.structure |= w.structure
     for w in wrappers:
-        w.boilerplate = (w.outer is not None and w.outer.boilerplate) or not w.holds_page(page, articles)
+        if w.outer:
+            w.boilerplate, w.weight = w.outer.boilerplate, w.outer.weight
+        if not w.holds_page(page, articles):
+            if w.in_article and not w.discussion:
+                w.weight = min(w.weight, NAMED * (1 - OUTWEIGHED * min(1.0, w.running / RUNNING)))
+            else:
+                w.boilerplate = True
     for b in found:
         w = b.parent.wrapper
         if w and (w.boilerplate or (w.in_form and b.control and len(b.text) < FORM_TEXT)):
             b.parent = replace(b.parent, prior=INSIDE_BOILERPLATE)
+        elif w:
+            b.named = w.weight
 
 
 def gain(block: Block) -> float:
     """Cost saved by calling a block content rather than boilerplate."""
     n = len(block.text)
-    score = START + block.parent.prior + LONG_TEXT * min(1.0, n / 200) + LINKS * min(1.0, block.linked / n)
+    score = START + block.parent.prior + block.named + LONG_TEXT * min(1.0, n / 200) + LINKS * min(1.0, block.linked / n)
     if block.text[-1] in ".!?…。":
         score += SENTENCE
     if block.parent.tag in ("h1", "h2", "h3"):
