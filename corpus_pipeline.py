@@ -19,6 +19,13 @@ from tierline.llm.vocabulary import tokenizer_spec
 from tierline.llm.word_bpe import encode_digests
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Column that tells rows apart, since document ids may be null or repeated.
+ROW = "_document_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``ROW``, written once so that every later read sees the same numbers."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,15 +38,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and documents without an id."""
-    others = near_duplicates(docs, words=3, radius=2).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, words=3, radius=2, key=ROW).select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).getField(ROW).alias(ROW))
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item; those without an id stay."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the rows that contain a benchmark item."""
+    rows = _numbered(docs)
+    leaks = find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key=ROW).select(ROW).distinct()
+    return rows.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

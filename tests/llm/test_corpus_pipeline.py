@@ -1,3 +1,5 @@
+from collections import Counter
+
 import corpus_pipeline
 from tests.llm.rows import ODD, documents
 from tests.llm.test_quality import sample
@@ -32,3 +34,15 @@ def test_stages_keep_empty_tables_and_rows_without_labels(spark, scratch):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, scratch)
         assert docs.count() == len(texts)
+
+
+def test_rows_with_null_and_repeated_ids_are_judged_one_by_one(spark, scratch):
+    item = "a made up benchmark question about nothing that anyone would ever ask in earnest"
+    one, two, three = (" ".join(f"{word}{i}" for i in range(60)) for word in ("red", "green", "blue"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, one), (1, one), (None, two), (None, two), (2, three), (2, f"{item} {item}"), (None, f"leak {item}"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (None, two), *rows[4:7]])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, scratch)
+    assert Counter(map(tuple, clean.collect())) == Counter([(1, one), (None, two), (2, three)])
