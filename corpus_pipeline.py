@@ -47,7 +47,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the rows that contain a benchmark item."""
+    """Drop the rows that contain a benchmark item.
+
+    An item of fewer than five words drops only rows that consist of it, since
+    other texts use such words by chance.
+    """
     rows = _numbered(docs)
     leaks = find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key=ROW).select(ROW).distinct()
     return rows.join(leaks, ROW, "left_anti").select(*docs.columns)

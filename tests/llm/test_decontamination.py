@@ -5,6 +5,7 @@ import pytest
 from tests.llm.rows import ODD, documents
 from tierline.llm import decontamination
 from tierline.llm.decontamination import WORD, find_leaks, similarity
+from tierline.llm.queries import benchmark_leaks
 
 
 def passage(pick, n):
@@ -41,6 +42,12 @@ def test_leaks_equal_a_comparison_with_every_window(spark, monkeypatch, items_at
         assert len(words) < 5 or similarity(words, items[r.item_id]) == pytest.approx(r.similarity)
 
 
+def test_short_items_inside_longer_documents(spark, scratch):
+    documents(spark, ["Well, who AM I now? Who am I?", "yes", "who am", *ODD]).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "Who am I?"), (2, "yes"), (3, "who am i")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert sorted(map(tuple, benchmark_leaks(spark, scratch).collect())) == [(0, 1, 1.0, 1, 3), (0, 3, 1.0, 1, 3), (1, 2, 1.0, 0, 0)]
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
     assert find_leaks(documents(spark, []), items).collect() == []

@@ -60,13 +60,14 @@ def similarity(a: list[str], b: list[str]) -> float:
 class Items:
     """Benchmark items, indexed for lookup by fingerprint."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float):
-        self.threshold = threshold
+    def __init__(self, items: list[tuple[int, str]], threshold: float, short_inside: bool = False):
+        self.threshold, self.short_inside = threshold, short_inside
         cut = [(i, WORD.findall(text.lower())) for i, text in items]
-        self.short = defaultdict(list)  # they have no shingle of full length, and match only documents of the same few words
+        self.short = defaultdict(list)  # they have no shingle of full length, and match only exactly the same words
         for i, words in cut:
             if 0 < len(words) < WORDS:
                 self.short[tuple(words)].append(i)
+        self.short_sizes = sorted({len(words) for words in self.short})
         self.items = [(i, words) for i, words in cut if len(words) >= WORDS]
         self.hash_of = {w: int(h) for _, words in self.items for w, h in zip(words, _word_hashes(words), strict=True)}
         shingles = [_shingle_hashes(_word_hashes(words)) for _, words in self.items]
@@ -81,8 +82,15 @@ class Items:
     def matches(self, text: str) -> Iterator[tuple[int, float, int, int]]:
         """Each item found in the text: its id, similarity, and the first and last word of the most similar window."""
         words = WORD.findall(text.lower())
-        for i in self.short.get(tuple(words), ()) if len(words) < WORDS else ():
-            yield i, 1.0, 0, len(words) - 1
+        for size in self.short_sizes:
+            if size == len(words) or (self.short_inside and size < len(words)):
+                places: dict[tuple, int] = {}
+                for start, passage in enumerate(zip(*(words[k:] for k in range(size)), strict=False)):
+                    if passage in self.short:
+                        places.setdefault(passage, start)
+                for passage, start in places.items():
+                    for i in self.short[passage]:
+                        yield i, 1.0, start, start + size - 1
         known = np.fromiter(map(self.hash_of.get, words, repeat(0)), np.uint64, len(words))
         full = len(words) - WORDS + 1
         if full < 1 or not len(self.shingles):
@@ -129,26 +137,28 @@ def _item_blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[list[tup
         yield block
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text", short_inside: bool = False) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains.
 
     Args:
         docs: Documents; every text is searched whole.  Other columns are ignored.
         benchmark: Items.  They are compared with all documents in blocks of bounded size.
         threshold: Least weighted similarity of a document's window and the item.
+        short_inside: Whether items of fewer than five words are also looked for inside
+            longer documents, where so few words often stand by chance.
 
     Returns:
         ``key``, ``item_id``, ``similarity``, and ``first_word`` and ``last_word`` of
         the most similar window (the first one, on a tie).  Case and punctuation don't
         count.  Null and empty texts match nothing.  Items of fewer than five words
-        match only documents of exactly these words.  Repeated rows give repeated
+        match only exactly these words, with a similarity of 1.  Repeated rows give repeated
         results; an empty table on either side gives an empty result.
     """
     rows = docs.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     shape = f"{key} long, item_id long, similarity double, first_word long, last_word long"
     found = []
     for block in _item_blocks(benchmark, item_key, item_text):
-        shared = docs.sparkSession.sparkContext.broadcast(Items(block, threshold))
+        shared = docs.sparkSession.sparkContext.broadcast(Items(block, threshold, short_inside))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:

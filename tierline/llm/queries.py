@@ -58,7 +58,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and where it stands."""
-    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), short_inside=True)
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
