@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tierline.llm import embedding_dedup, quality, sharding
 from tierline.llm.chat import render_perspectives
 from tierline.llm.decontamination import find_leaks
+from tierline.llm.filter_audit import audit_filters
 from tierline.llm.html_text import extract_text
 from tierline.llm.license_scan import scan_licenses
+from tierline.llm.line_rules import clean_lines
 from tierline.llm.shared import scratch_path
 from tierline.llm.simhash_dedup import near_duplicates
 from tierline.llm.token_files import read_tokens, write_tokens
@@ -84,3 +86,13 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(_table(spark, folder, "pages"))
+
+
+def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is worth keeping once its poor lines are gone."""
+    return clean_lines(_table(spark, folder, "documents").select("doc_id", "text")).drop("text", "cleaned")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in each of the 120 orders in which they can be applied."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
