@@ -14,8 +14,9 @@ from tierline.llm.license_scan import scan_licenses
 from tierline.llm.line_rules import clean_lines
 from tierline.llm.shared import scratch_path
 from tierline.llm.simhash_dedup import near_duplicates
+from tierline.llm.token_alignment import align_tokens
 from tierline.llm.token_files import read_tokens, write_tokens
-from tierline.llm.vocabulary import tokenizer_spec
+from tierline.llm.vocabulary import piece_model, tokenizer_spec
 from tierline.llm.word_bpe import encode_digests
 
 
@@ -96,3 +97,10 @@ def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each source in each of the 120 orders in which they can be applied."""
     return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the aligned groups."""
+    spec, model = tokenizer_spec(None, "byte_bpe_50k.json"), piece_model(None, "piece_bpe_32k.model")
+    aligned = align_tokens(_table(spark, folder, "documents"), spec, model, digests=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -13,6 +13,11 @@ def tokenizer_spec(path: str | None, name: str) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], name)).read_text(encoding="utf-8")
 
 
+def piece_model(path: str | None, name: str) -> bytes:
+    """The contents of a SentencePiece model: ``path``, or file ``name`` in the folder that TOKENIZER_DIR names."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], name)).read_bytes()
+
+
 @lru_cache(maxsize=2)
 def load(spec: str):
     """The tokenizer for a JSON text, without truncation and padding; one per worker process."""
