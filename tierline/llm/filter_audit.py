@@ -35,7 +35,7 @@ WITH RECURSIVE steps AS (
          named_struct('kept', 0L, 'removed', 0L, 'redundant', 0L, 'unique_fails', 0L, 'good_lost', 0L, 'toxic_lost', 0L) AS found
   FROM {cells}
   UNION ALL
-  SELECT s.part, s.cells, s.filter_order || f.letter, s.applied | f.bit, f.bit, s.step + 1,
+  SELECT /*+ BROADCAST(f) */ s.part, s.cells, s.filter_order || f.letter, s.applied | f.bit, f.bit, s.step + 1,
          aggregate(
            s.cells,
            named_struct('kept', 0L, 'removed', 0L, 'redundant', 0L, 'unique_fails', 0L, 'good_lost', 0L, 'toxic_lost', 0L),
