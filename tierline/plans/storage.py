@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +74,9 @@ def write_new_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written, by the clock of its file system."""
+    fs, hpath = hadoop_path(spark, path)
+    return datetime.fromtimestamp(fs.getFileStatus(hpath).getModificationTime() / 1000, timezone.utc)

@@ -20,18 +20,20 @@ Write history doubles as the commit log:
 from __future__ import annotations
 
 import json
-from datetime import datetime, timezone
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.plans.storage import has_data, make_dirs, path_exists, write_new_file
+from tierline.plans.storage import has_data, make_dirs, modified_at, path_exists, write_new_file
 
 OVERWRITE = "overwrite"
 APPEND = "append"
 UPSERT = "upsert"
+REWRITE = "rewrite"
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -202,11 +204,11 @@ class Lake:
         rows (column ``LoadBatch`` must carry the batch id) and writes only those
         that the earlier attempt left out.  New batches never scan the table.
         """
-        path, done = self.location(spec.name), 0
+        path, done = self.current_path(spec) or self.location(spec.name), 0
         if batch_id is not None:
             if self.committed(spec.name, batch_id):
                 return 0
-            marker = f"{self.root}/_started/{spec.name}/{batch_id}"
+            marker = self._marker(spec, batch_id)
             if not path_exists(self.spark, marker):
                 write_new_file(self.spark, marker, "")
             elif path_exists(self.spark, path):
@@ -222,6 +224,37 @@ class Lake:
         self.publish(spec, path, df.schema)
         return rows
 
+    def _marker(self, spec: TableSpec, batch_id: int) -> str:
+        return f"{self.root}/_started/{spec.name}/{batch_id}"
+
+    def _other_folder(self, spec: TableSpec) -> str:
+        """The folder of an append-only table that it doesn't use at present."""
+        first = self.location(spec.name)
+        return first if self.current_path(spec) != first else f"{first}-rewritten"
+
+    def rewrite(self, spec: TableSpec, df: DataFrame) -> int:
+        """Put ``df`` in the place of an append-only table's files; returns rows written.
+
+        ``df`` holds the table's rows, or what is to remain of them, with their
+        ``LoadBatch``, so queries that follow the table take none of them for a new row
+        and still get those that they have not seen.  The new files go to a folder of
+        their own and count once they are complete: an interrupted rewrite changes
+        nothing.  The replaced files are emptied afterwards (see :meth:`clear_replaced`).
+        No append may run meanwhile.
+        """
+        path = self._other_folder(spec)
+        rows = self._write(spec, df, path, "overwrite")
+        self.record(spec.name, REWRITE, rows, path=path)
+        self.publish(spec, path, spec.schema)
+        self.clear_replaced(spec)
+        return rows
+
+    def clear_replaced(self, spec: TableSpec) -> None:
+        """Overwrite what a rewrite has replaced with an empty table, so that no file keeps its rows."""
+        replaced = self._other_folder(spec)
+        if path_exists(self.spark, replaced):
+            self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(replaced)
+
     def write_snapshot(self, spec: TableSpec, df: DataFrame, batch_id: int | None = None) -> int:
         """Write a new full version of an upsert target into its free slot and commit it.
 
@@ -273,14 +306,34 @@ class Lake:
         Only a table that grows by appends can be followed.  One that is replaced
         as a whole has no new rows to tell from old ones, and is refused.
         """
-        last = self.latest(spec.name)
-        if last is not None and last["operation"] != APPEND:
+        operations = {e["operation"] for e in self._entries(spec.name)}
+        if operations & {OVERWRITE, UPSERT}:
             raise ValueError(f"table {spec.name} is replaced by every write, so it cannot feed an incremental table")
+        if REWRITE in operations:
+            raise ValueError(f"the files of table {spec.name} were rewritten, so only its history can be followed")
         make_dirs(self.spark, self.location(spec.name))
         # By default, files a week older than the newest one seen are never read.
         reader = self.spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
         return reader.parquet(self.location(spec.name))
 
+    def stream_history(self, name: str) -> DataFrame:
+        """The table's committed writes as a stream: one row for each, with its history file's ``path``."""
+        make_dirs(self.spark, self._history_path(name))
+        reader = self.spark.readStream.format("binaryFile").option("maxFileAge", "36500d").option("pathGlobFilter", "*.json")
+        return reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(self._history_path(name)).select("path")
+
+    def appended(self, spec: TableSpec, versions: Sequence[int]) -> DataFrame | None:
+        """The rows that the given appends brought, as the table holds them now; ``None`` if none of them is an append.
+
+        Files older than the first of these appends are left out when the folder is listed.
+        """
+        batches = [e["batch_id"] for e in self._entries(spec.name) if e["version"] in set(versions) and e["operation"] == APPEND]
+        if not batches:
+            return None
+        began = min(modified_at(self.spark, self._marker(spec, b)) for b in batches)
+        recent = F.col("_metadata.file_modification_time") >= F.lit(began - timedelta(minutes=1))
+        return self.read(spec).where(recent & F.col("LoadBatch").isin(batches))
+
     # -- catalog -------------------------------------------------------------
     def publish(self, spec: TableSpec, path: str, schema: T.StructType | None = None) -> None:
         """Register the table at ``path`` under ``database.name`` with its comments.

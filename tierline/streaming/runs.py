@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierline.plans.tables import Lake, TableSpec
+
 TRIGGERED = "triggered"
 CONTINUOUS = "continuous"
 
@@ -38,6 +40,29 @@ def start_foreach_batch(
     return writer.start()
 
 
+def start_following(
+    lake: Lake,
+    source: TableSpec,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    mode: str = TRIGGERED,
+    interval: str = "2 seconds",
+) -> StreamingQuery:
+    """Feed the rows of every append to ``source`` to ``handler(rows, batch_id)`` once.
+
+    The stream reads the table's history, which names the appends; their rows are
+    then read from the table.  So its files may be merged or corrected at any time.
+    """
+
+    def hand_over(commits: DataFrame, batch_id: int) -> None:
+        versions = [int(r["path"].rsplit("/", 1)[-1].split(".")[0]) for r in commits.collect()]  # one for each run of the source
+        rows = lake.appended(source, versions)
+        if rows is not None:
+            handler(rows, batch_id)
+
+    return start_foreach_batch(lake.stream_history(source.name), hand_over, checkpoint, mode, interval)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for a triggered query to finish; re-raise the error that stopped it."""
     query.awaitTermination()

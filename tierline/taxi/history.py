@@ -13,7 +13,7 @@ from tierline.functions.dates import use_utc
 from tierline.operators.changes import latest_per_key, split_by_keys
 from tierline.operators.quality import enforce
 from tierline.operators.summaries import summarize
-from tierline.streaming.runs import run_to_completion, start_foreach_batch
+from tierline.streaming.runs import run_to_completion
 from tierline.taxi import reports as R
 from tierline.taxi import schemas as S
 from tierline.taxi.deliveries import change_rows, delivered_rides
@@ -74,7 +74,7 @@ def refresh_history(pipe: IncrementalRides) -> DataFrame:
 
     use_utc(pipe.spark)
     if pipe.bronze_ready():
-        run_to_completion(start_foreach_batch(pipe.bronze_rows_stream(), extend, lake.checkpoint("history")))
+        run_to_completion(pipe.follow_bronze(extend, "history"))
     return lake.read(S.RIDE_HISTORY).where(~F.col("repeats")).drop("repeats")
 
 

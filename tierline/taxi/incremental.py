@@ -29,20 +29,23 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierline.functions.dates import use_utc
 from tierline.operators.changes import apply_changes
-from tierline.operators.quality import ExpectationFailed, drop_violations, expect, rule_metrics
+from tierline.operators.quality import Expectation, ExpectationFailed, drop_violations, expect, rule_metrics
 from tierline.operators.summaries import summarize
 from tierline.plans.tables import Lake, TableSpec
 from tierline.sources.files import csv_header, relative_file, stream_csv_text
-from tierline.streaming.runs import CONTINUOUS, TRIGGERED, run_to_completion, start_foreach_batch
+from tierline.streaming.runs import CONTINUOUS, TRIGGERED, run_to_completion, start_following, start_foreach_batch
 from tierline.taxi import reports as R
 from tierline.taxi import schemas as S
 from tierline.taxi.deliveries import change_rows, first_unparseable, typed_rides
 
 CSV_SCHEMA = TableSpec("ride_csv_schema", published=False)
-BACKFILLED_FILES = TableSpec("ride_backfilled_files", published=False)
+FILE_LIST = T.StructType([T.StructField("landing_file", T.StringType())])
+BACKFILLED_FILES = TableSpec("ride_backfilled_files", FILE_LIST, published=False)
+WITHDRAWN_FILES = TableSpec("ride_withdrawn_files", FILE_LIST, published=False)
 
 
 @dataclass
@@ -56,7 +59,8 @@ class IncrementalRides:
     the file and column.  ``fused`` runs one streaming query that appends each
     micro-batch to bronze and upserts the same rows into silver, so bronze is
     neither listed nor read again (use one mode per lake: the history keys
-    writes by the batch ids of the query that made them).
+    writes by the batch ids of the query that made them).  ``rules`` decide which
+    rows become changes; after a change of the rules, rebuild silver.
     """
 
     spark: SparkSession
@@ -66,6 +70,7 @@ class IncrementalRides:
     max_files_per_trigger: int | None = None
     strict: bool = False
     fused: bool = False
+    rules: tuple[Expectation, ...] = S.RIDE_RULES
     _names: list[str] | None = field(default=None, repr=False)
     _gold_is_fresh: bool = field(default=False, repr=False)
 
@@ -91,12 +96,13 @@ class IncrementalRides:
     def bronze_stream(self) -> DataFrame:
         """Newly landed lines, typed, with source file, load time and landing time.
 
-        Files that a backfill held are skipped: it already applied them.
+        Files that a backfill held are skipped, since it already applied them, and so
+        are withdrawn ones.
         """
         text = stream_csv_text(self.spark, self.landing, self.csv_columns(), self.max_files_per_trigger)
-        if self.lake.latest(BACKFILLED_FILES.name) is not None:
-            applied = self.spark.read.parquet(self.lake.current_path(BACKFILLED_FILES))
-            text = text.join(applied, relative_file("FileName", self.landing) == F.col("landing_file"), "left_anti")
+        for done in (BACKFILLED_FILES, WITHDRAWN_FILES):
+            if self.lake.latest(done.name) is not None:
+                text = text.join(self.lake.read(done), relative_file("FileName", self.landing) == F.col("landing_file"), "left_anti")
         keep = ("FileName", "CreatedOn", "LandedAt")
         if self.strict:
             return text
@@ -122,17 +128,19 @@ class IncrementalRides:
         )
 
     # -- change view -----------------------------------------------------------
-    def bronze_rows_stream(self) -> DataFrame:
-        """Bronze rows added since this query's last run."""
-        return self.lake.stream(S.RIDES_BRONZE_INC)
+    def follow_bronze(
+        self, handler: Callable[[DataFrame, int], None], name: str, mode: str = TRIGGERED, interval: str = "2 seconds"
+    ):
+        """Start query ``name``, which gives ``handler`` the bronze rows added since its last run."""
+        return start_following(self.lake, S.RIDES_BRONZE_INC, handler, self.lake.checkpoint(name), mode, interval)
 
-    def changes_view(self) -> DataFrame:
+    def changes_view(self, new_rows: DataFrame) -> DataFrame:
         """The unstored change view over new bronze rows: rules applied, date parts added.
 
-        A row violating ``Valid_RideId`` stops the stream with an error naming
-        the rule; rows breaking a drop rule are left out.
+        A row violating ``Valid_RideId`` stops whoever reads the view with an error
+        naming the rule; rows breaking a drop rule are left out.
         """
-        view, _ = expect(change_rows(self.bronze_rows_stream()), S.RIDE_RULES, "ride_changes")
+        view, _ = expect(change_rows(new_rows), self.rules, "ride_changes")
         return view.select(*S.SILVER_INC_SCHEMA.fieldNames())
 
     # -- silver upsert -----------------------------------------------------------
@@ -146,14 +154,14 @@ class IncrementalRides:
     def _silver_batch(self, batch: DataFrame, batch_id: int) -> None:
         lake = self.lake
         if lake.committed(S.RIDES_SILVER_INC.name, batch_id):
-            self.refresh_gold(batch_id)
+            self.refresh_gold()  # the zones may have changed since
             return
         batch = batch.persist()
         try:
             rows = change_rows(batch)
             # Per-file rule counts: a few rows per file, kept in memory for the
             # fail check and the metrics append.
-            metrics = rule_metrics(rows, S.RIDE_RULES, by=["FileName"]).persist()
+            metrics = rule_metrics(rows, self.rules, by=["FileName"]).persist()
             failed = (
                 metrics.where(F.col("rule") == S.VALID_RIDE_ID.name)
                 .agg(F.coalesce(F.sum("failed_rows"), F.lit(0)).alias("n"))
@@ -164,7 +172,7 @@ class IncrementalRides:
                 raise ExpectationFailed(S.VALID_RIDE_ID.name, int(failed))
             lake.append(S.RULE_METRICS_INC, metrics.withColumn("LoadBatch", F.lit(batch_id).cast("bigint")), batch_id)
             metrics.unpersist()
-            changes = drop_violations(rows, S.RIDE_RULES).select(*S.SILVER_INC_STORED.fieldNames())
+            changes = drop_violations(rows, self.rules).select(*S.SILVER_INC_STORED.fieldNames())
             current = lake.read(S.RIDES_SILVER_INC) if lake.latest(S.RIDES_SILVER_INC.name) else None
             merged = apply_changes(current, changes, S.RIDE_KEYS, S.RIDE_SEQUENCE, S.RIDE_TIE_BREAK)
             lake.write_snapshot(S.RIDES_SILVER_INC, merged, batch_id)
@@ -194,9 +202,7 @@ class IncrementalRides:
         self._gold_is_fresh = True
 
     def start_silver(self, mode: str = TRIGGERED, interval: str = "2 seconds"):
-        return start_foreach_batch(
-            self.bronze_rows_stream(), self._silver_batch, self.lake.checkpoint("silver"), mode, interval
-        )
+        return self.follow_bronze(self._silver_batch, "silver", mode, interval)
 
     # -- runs --------------------------------------------------------------------
     def run_bronze(self) -> None:
@@ -207,8 +213,7 @@ class IncrementalRides:
     def bronze_ready(self) -> bool:
         """Whether bronze holds a committed write.
 
-        The upsert stream starts only then: a file stream started on an empty
-        folder cannot see the vendor partition folders that appear later.
+        The upsert stream starts only then, since it has nothing to follow before.
         """
         return self.lake.latest(S.RIDES_BRONZE_INC.name) is not None
 
@@ -263,8 +268,10 @@ class IncrementalRides:
         return self.lake.read(S.GOLD_BY_ZONE)
 
     def rule_metrics_by_file(self) -> DataFrame:
-        """Passed and failed lines per delivered file and rule, over every processed batch."""
+        """Passed and failed lines per delivered file and rule, over every processed batch; withdrawn files are left out."""
+        withdrawn = self.lake.read(WITHDRAWN_FILES)
         m = self.lake.read(S.RULE_METRICS_INC)
+        m = m.join(withdrawn, relative_file("FileName", self.landing) == F.col("landing_file"), "left_anti")
         return m.groupBy("FileName", "rule").agg(
             F.sum("passed_rows").cast("bigint").alias("passed_rows"),
             F.sum("failed_rows").cast("bigint").alias("failed_rows"),

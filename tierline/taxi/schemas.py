@@ -147,6 +147,7 @@ RIDES_BRONZE_INC = TableSpec(
     "rides_bronze_inc", BRONZE_INC_SCHEMA, ("VendorId",), RIDES_BRONZE_COMMENT, spread_rows=True
 )
 RIDES_SILVER_INC = TableSpec("rides_silver_inc", SILVER_INC_STORED, ("PickupLocationId",))
+RIDES_SEED = TableSpec("rides_seed", SILVER_INC_STORED, published=False)
 RIDE_HISTORY = TableSpec("ride_history", HISTORY_SCHEMA)
 GOLD_BY_DATE_INC = TableSpec("gold_by_date_inc")
 GOLD_BY_ZONE = TableSpec("gold_by_zone")

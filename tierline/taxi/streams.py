@@ -7,55 +7,56 @@ continues from the checkpoint, so nothing is counted twice across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.dates import hour_bucket
 from tierline.operators.changes import apply_changes
 from tierline.operators.quality import drop_violations, rule_metrics
 from tierline.plans.tables import TableSpec
-from tierline.streaming.runs import run_to_completion, start_foreach_batch
+from tierline.streaming.runs import run_to_completion
 from tierline.taxi import schemas as S
 from tierline.taxi.incremental import IncrementalRides
 from tierline.taxi.zones import valid_zones
 
 
-def _append_to(pipe: IncrementalRides, spec: TableSpec):
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        pipe.lake.append(spec, batch.withColumn("LoadBatch", F.lit(batch_id).cast("bigint")), batch_id)
+def _changes_to(pipe: IncrementalRides, spec: TableSpec, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append ``finish`` of the change view over new bronze rows to a table, and each batch's rule counts to another."""
+    lake, counts = pipe.lake, TableSpec(f"{spec.name}_rules")
 
-    return handler
+    def append(new_rows: DataFrame, batch_id: int) -> None:
+        numbered = F.lit(batch_id).cast("bigint")
+        lake.append(spec, finish(pipe.changes_view(new_rows)).withColumn("LoadBatch", numbered), batch_id)
+        lake.append(counts, rule_metrics(new_rows, S.RIDE_RULES).withColumn("LoadBatch", numbered), batch_id)
+
+    if pipe.bronze_ready():
+        run_to_completion(pipe.follow_bronze(append, spec.name))
+    if lake.latest(spec.name) is None:
+        like = finish(pipe.changes_view(pipe.bronze()))
+        return pipe.spark.createDataFrame([], like.schema)
+    return lake.read(spec).drop("LoadBatch")
 
 
 def changes_to_table(pipe: IncrementalRides, name: str) -> DataFrame:
     """Run the change view over new bronze rows and append its rows to table ``name``.
 
-    Per-batch passed / failed counts of every rule are published in the
-    query's progress (observed metrics named ``ride_changes``).
+    Table ``<name>_rules`` gets the passed and failed rows of every rule for each batch.
     """
-    spec = TableSpec(name)
-    view = pipe.changes_view()
-    run_to_completion(start_foreach_batch(view, _append_to(pipe, spec), pipe.lake.checkpoint(name)))
-    return _read_or_empty(pipe, spec, view)
+    return _changes_to(pipe, TableSpec(name), lambda view: view)
 
 
 def zone_enrichment_to_table(pipe: IncrementalRides, zones: DataFrame, name: str) -> DataFrame:
     """Each valid ride change joined to its pickup zone (static lookup, broadcast when small)."""
-    spec = TableSpec(name)
     z = valid_zones(zones).select("LocationId", "Zone", "Borough")
-    view = pipe.changes_view()
-    enriched = view.join(z, view["PickupLocationId"] == z["LocationId"]).select(
-        "RideId", "VendorId", "PickupTime", "PickupLocationId", "TotalAmount", "Zone", "Borough"
-    )
-    run_to_completion(start_foreach_batch(enriched, _append_to(pipe, spec), pipe.lake.checkpoint(name)))
-    return _read_or_empty(pipe, spec, enriched)
 
+    def enriched(view: DataFrame) -> DataFrame:
+        return view.join(z, view["PickupLocationId"] == z["LocationId"]).select(
+            "RideId", "VendorId", "PickupTime", "PickupLocationId", "TotalAmount", "Zone", "Borough"
+        )
 
-def _read_or_empty(pipe: IncrementalRides, spec: TableSpec, like: DataFrame) -> DataFrame:
-    cols = like.columns
-    if pipe.lake.latest(spec.name) is None:
-        return pipe.spark.createDataFrame([], like.schema)
-    return pipe.lake.read(spec).select(*cols)
+    return _changes_to(pipe, TableSpec(name), enriched)
 
 
 def rule_totals_stream(pipe: IncrementalRides, name: str) -> DataFrame:
