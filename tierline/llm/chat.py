@@ -20,28 +20,36 @@ _PLACE = ["_part", "_turn", "_slice"]
 
 
 def _placed(turns: DataFrame) -> DataFrame:
-    """Turns with the keys of the part that they belong to.
+    """Turns with the keys of the part that they belong to, and ``_order``, their order within a turn number.
 
-    Where turn numbers repeat so often that a part would grow too long, it is cut
-    at each number, and within one number by a hash.
+    A part that holds a number with very many turns is cut at each number, and within
+    one by ranges of ``_order``.  So the order of all turns stays the same however they are cut.
     """
     last = F.lit(2**62)  # turns without a number come last
     rows = turns.select("conv_id", F.coalesce("turn", last).alias("turn"), F.coalesce("role", F.lit("")).alias("role"), "text")
     rows = rows.withColumn("_part", F.when(F.col("turn") == last, last).otherwise(F.floor(F.col("turn") / PART)))
-    crowded = rows.groupBy("conv_id", "_part").count().where(F.col("count") > 4 * PART)
-    spread = F.pmod(F.xxhash64("role", "text"), F.ceil(F.col("count") / PART))
+    rows = rows.withColumn("_order", F.xxhash64("role", "text"))
+    numbers = rows.groupBy("conv_id", "_part", "turn").count()
+    crowded = numbers.groupBy("conv_id", "_part").agg(F.max("count").alias("_most")).where(F.col("_most") > PART)
+    share = F.floor((F.col("_order") / 2.0**64 + 0.5) * F.ceil(F.col("_most") / PART))
     return (
         rows.join(crowded, ["conv_id", "_part"], "left")
-        .withColumn("_turn", F.when(F.col("count").isNotNull(), F.col("turn")).otherwise(0))
-        .withColumn("_slice", F.when(F.col("count").isNotNull(), spread).otherwise(0))
-        .drop("count")
+        .withColumn("_turn", F.when(F.col("_most").isNotNull(), F.col("turn")).otherwise(0))
+        .withColumn("_slice", F.coalesce(share, F.lit(0)))
+        .drop("_most")
     )
 
 
+def _harmless(text: Column) -> Column:
+    """A text in which no control mark is left whole."""
+    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+
+
 def _heading(role: Column, speaker: Column) -> Column:
+    name = _harmless(F.regexp_replace(role, r"\R", " "))
     return F.concat(
         F.lit(START),
-        F.when(role == speaker, "assistant").when(role == "system", "system").when(role == "", "user").otherwise(F.concat(F.lit("user name="), role)),
+        F.when(role == speaker, "assistant").when(role == "system", "system").when(role == "", "user").otherwise(F.concat(F.lit("user name="), name)),
         F.lit("\n"),
     )
 
@@ -62,11 +70,12 @@ def render_perspectives(turns: DataFrame) -> DataFrame:
         System turns set the scene for everyone and have no side of their own; nor
         have turns without a role, which an unnamed user speaks.  A null text is an
         empty turn.  A turn delivered twice (all four columns equal) is rendered
-        once; other turns with equal numbers are ordered by role and text.  Turns
-        without a number come last.  Control marks inside a text are broken up so
-        that no turn can forge another.  Rows without a ``conv_id`` are left out.
+        once; others with equal numbers follow in the order of a hash of role and text.
+        Turns without a number come last.  Control marks inside texts and names are
+        broken up, and line ends in names replaced, so that no turn can forge another.
+        Rows without a ``conv_id`` are left out.
     """
-    clean = F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
+    clean = _harmless(F.coalesce("text", F.lit("")))
     rows = turns.where("conv_id is not null").select("conv_id", F.col("turn").cast("long").alias("turn"), "role", clean.alias("text")).distinct()
     speakers = rows.where("role <> 'system' and role <> ''").select("conv_id", F.col("role").alias("speaker")).distinct()
 
@@ -90,7 +99,7 @@ def render_perspectives(turns: DataFrame) -> DataFrame:
     )
     return (
         placed.groupBy("conv_id", *_PLACE)
-        .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("_turns"))
+        .agg(F.array_sort(F.collect_list(F.struct("turn", "_order", "role", "text"))).alias("_turns"))
         .join(numbered, ["conv_id", *_PLACE])
         .withColumn("text", F.array_join(F.transform("_turns", lambda t: F.concat(_heading(t["role"], F.col("speaker")), t["text"], F.lit(END))), ""))
         .withColumn("trained", F.aggregate("_turns", nothing, add)["spans"])
