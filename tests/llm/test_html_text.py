@@ -1,4 +1,5 @@
 import random
+import time
 from itertools import product
 
 import pytest
@@ -101,3 +102,33 @@ def test_table_with_clashing_columns(spark):
     assert [r.text for r in found[:2]] == [main_text(ARTICLE), ""] and found[2].n_chars == 1_099_999
     assert found[0].asDict().keys() == {"page_id", "url", "text", "n_chars"}
     assert extract_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
+# Made-up pages
+SHORT = "<h1>Ferries</h1><p>They left at nine.</p><p>Nobody was late.</p><p class='share-price'>Shares rose.</p>"
+SHORT_TEXT = "Ferries\nThey left at nine.\nNobody was late.\nShares rose."
+LINKS = "<ul><li><a href='/'>Home</a></li><li><a href='/news'>News</a></li></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    SHORT,
+    f"<body>{LINKS}{SHORT}<footer>© 2020 Ferry Ltd.</footer></body>",
+    f"<nav>{LINKS}</nav><div class='wrap'>{SHORT}</div>",
+    f"<form action='/'><input name='q'><button>Go</button>{SHORT}</form>",
+    f"<main>{SHORT}</main><div class='sidebar'><p>Read other news too.</p></div>",
+    f"<table><tr><td>{LINKS}</td><td>{SHORT}</td></tr></table>",
+])
+def test_short_pages_without_an_article_keep_their_text(page):
+    assert main_text(page) == SHORT_TEXT
+
+
+def test_forms_alone_give_nothing():
+    assert main_text("<form><label>Name <input name='a'></label><label>Password <input name='b'></label><p>Log in</p></form>") == ""
+
+
+@pytest.mark.parametrize("piece", ["<canvas>x ", "<button>x ", "x < y ", "<b x ", "<a href=\"x ", "<b \">\" ", "<b '>\" ", "<!-- ", "<script ", "</p ", "<p>a"])
+def test_broken_pages_take_linear_time(piece):
+    began = time.process_time()
+    main_text("<p>Text.</p>" + piece * (1_000_000 // len(piece)))
+    main_text("<p>Text.</p>" + piece * (1_000_000 // len(piece)) + ">")
+    assert time.process_time() - began < 20

@@ -30,11 +30,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose text belongs to the page's surroundings or its controls.
 OUTSIDE = frozenset("nav footer aside menu dialog search head button select".split())
 # Elements skipped with all they hold.  Those of the first group run to the end of the page if nothing closes them.
-_RAW, _EMBEDDED = "script|style|textarea|title", "template|noscript|iframe|object|svg|annotation|annotation-xml|canvas|audio|video|select|button"
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<({_EMBEDDED})\b[^>]*(?<!/)>.*?</\2\s*>|<(/?)([a-z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*|[^>]*)>|<[!?/][^>]*>|([^<]+|<)",
-    re.S | re.I,
-)
+_RAW = frozenset("script style textarea title".split())
+_EMBEDDED = frozenset("template noscript iframe object svg annotation annotation-xml canvas audio video select button".split())
+# Elements that hold a single piece of text, whose names say more about its look than about its role.
+_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li td th dd dt figcaption".split())
+_TAG = re.compile(r"<(/?)([a-z][^\s/>]*)", re.I)
+_ATTRIBUTES = re.compile(r"[^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+>")
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # The same without names that generators derive from an article's headings.
 _STYLES = re.compile(r"(?:^|\s)(?:class|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -60,9 +61,13 @@ _CONTENT = re.compile(r"(?:^|[\s_-])(?:article|articlebody|body|content|entry|ma
 INSIDE_ARTICLE, INSIDE_CONTENT, INSIDE_BOILERPLATE = 6.0, 1.5, -6.0
 #: Characters for each control from which a form is taken for a wrapper of text, and up to which text beside a control is its label.
 FORM_TEXT = 200
+#: Weight of a form that holds nothing but controls; text in it takes away its share.
+FORM = -12.0
 #: Weight of a boilerplate name inside an article, the share of it that running text can take away, and how many characters take it all.
 #: Text runs in blocks of at least LONG characters outside of links.
 NAMED, OUTWEIGHED, RUNNING, LONG = -10.0, 0.7, 400, 200
+#: START holds where the page marks its article elsewhere, PLAIN on pages without such a mark.
+PLAIN = 0.6
 START, LONG_TEXT, SENTENCE, LINKS, TITLE, LIST_ITEM = -0.6, 1.5, 0.5, -3.0, 0.8, -0.3
 #: Cost of a cut between neighbours in the page, and between neighbours within one parent element.
 NEXT, SIBLING = 0.4, 0.6
@@ -140,6 +145,8 @@ def _open(outer: Element, tag: str, number: int, attributes: str) -> Element:
         own = _ELSEWHERE.sub("", own)
         if tag not in ("html", "body") and _HIDDEN.search(attributes):
             made.prior = INSIDE_BOILERPLATE
+        elif tag in _PARAGRAPHS and not any(map(_BOILERPLATE.fullmatch, own.split())):
+            pass
         elif tag != "form" and (_BOILERPLATE.search(own) or (outer.prior < INSIDE_ARTICLE and _HEADER.search(own))):
             in_form = outer.wrapper is not None and outer.wrapper.in_form
             made.wrapper = Wrapper(False, outer.wrapper, in_form, _DISCUSSION.search(own) is not None, outer.prior >= INSIDE_ARTICLE)
@@ -148,14 +155,64 @@ def _open(outer: Element, tag: str, number: int, attributes: str) -> Element:
     return made
 
 
+def _tokens(html: str) -> Iterator[tuple[str | None, str, bool, str, bool]]:
+    """A page's texts and tags: text, or else the tag's name, whether it closes, its attributes, and whether all that it holds is skipped.
+
+    Every search that finds nothing is made once a page, so broken markup takes no longer than other text.
+    """
+    at, last, quoted, unclosed = 0, html.rfind(">"), True, set()
+    while at < len(html):
+        opened = html.find("<", at)
+        if opened != at:
+            opened = len(html) if opened < 0 else opened
+            yield html[at:opened], "", False, "", False
+            at = opened
+            continue
+        if html.startswith("<!--", at):
+            closed = html.find("-->", at + 4)
+            at = len(html) if closed < 0 else closed + 3
+            continue
+        if at > last:
+            yield html[at:], "", False, "", False
+            return
+        named = _TAG.match(html, at)
+        if named is None:
+            if html[at + 1] in "!?/":
+                at = html.index(">", at) + 1
+            else:
+                yield "<", "", False, "", False
+                at += 1
+            continue
+        attributes = _ATTRIBUTES.match(html, named.end()) if quoted else None
+        if attributes is None:  # from here on, quotes don't match
+            quoted = False
+            stop = html.find(">", named.end()) + 1
+            if not stop:
+                yield "<", "", False, "", False
+                at += 1
+                continue
+        else:
+            stop = attributes.end()
+        closing, tag, rest = bool(named[1]), named[2].lower(), html[named.end() : stop - 1]
+        at, skipped = stop, False
+        if not closing and (tag in _RAW or (tag in _EMBEDDED and not rest.endswith("/"))) and tag not in unclosed:
+            end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+            if end:
+                at, skipped = end.end(), True
+            elif tag in _RAW:
+                at, skipped = len(html), True
+            else:
+                unclosed.add(tag)
+        yield None, tag, closing, rest, skipped
+
+
 def blocks(html: str) -> list[Block]:
     """The page's non-empty blocks, in order, without scripts, styles and comments."""
     stack, made = [Element("", 0)], []
     count, link, block, wrappers = 0, False, None, []
     control = False  # whether the next text stands beside a control
     formula, copy = False, 0  # just behind a formula; open spans of a formula's visual copy
-    for token in _TOKEN.finditer(html):
-        text = token[6]
+    for text, tag, closing, attributes, skipped in _tokens(html):
         if text is not None:
             if copy:
                 continue
@@ -172,36 +229,35 @@ def blocks(html: str) -> list[Block]:
             if link:
                 block.linked += len(text)
             continue
-        tag = (token[4] or token[1] or token[2] or "").lower()
         wrapper = stack[-1].wrapper
-        if wrapper and not token[3]:
-            counted = tag in ("select", "button", "textarea") or (tag == "input" and not _INPUT.search(token[5]))
+        if wrapper and not closing:
+            counted = tag in ("select", "button", "textarea") or (tag == "input" and not _INPUT.search(attributes))
             wrapper.controls += counted
             wrapper.structure |= tag in ("nav", "header", "footer")
             if (counted and tag != "button") or tag == "label":
                 control = block is None
                 if block:
                     block.control = True
-        if not token[4]:
+        if skipped:
             continue
         if tag == "a":
-            link = not token[3]
+            link = not closing
         elif tag == "br":
             if block:
                 block.text.append(" ")
         elif tag == "math":
-            formula = bool(token[3])
+            formula = closing
         elif tag in ("mn", "mtd"):
-            if block and not token[3] and block.text[-1][-1:].isalnum() and (tag == "mtd" or block.text[-1][-1].isdigit()):
+            if block and not closing and block.text[-1][-1:].isalnum() and (tag == "mtd" or block.text[-1][-1].isdigit()):
                 block.text.append(" ")  # the parts of a fraction are two numbers
         elif tag == "span":
             if copy:
-                copy += -1 if token[3] else 1
-            elif formula and not token[3] and _HIDDEN.search(token[5]):
+                copy += -1 if closing else 1
+            elif formula and not closing and _HIDDEN.search(attributes):
                 copy = 1
         elif tag in BLOCKS:
             block, link, control, formula, copy = None, False, False, False, 0
-            if token[3]:
+            if closing:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
                 if at:
                     del stack[at:]
@@ -210,7 +266,7 @@ def blocks(html: str) -> list[Block]:
                     stack.pop()
                 if tag not in VOID:
                     count += 1
-                    stack.append(_open(stack[-1], tag, count, token[5]))
+                    stack.append(_open(stack[-1], tag, count, attributes))
                     if stack[-1].wrapper is not stack[-2].wrapper:
                         wrappers.append(stack[-1].wrapper)
     for b in made:
@@ -245,7 +301,9 @@ def _judge(wrappers: list[Wrapper], found: list[Block]) -> None:
         if w.outer:
             w.boilerplate, w.weight = w.outer.boilerplate, w.outer.weight
         if not w.holds_page(page, articles):
-            if w.in_article and not w.discussion:
+            if w.form:
+                w.weight = min(w.weight, FORM * (1 - w.text / (FORM_TEXT * w.controls)))
+            elif w.in_article and not w.discussion:
                 w.weight = min(w.weight, NAMED * (1 - OUTWEIGHED * min(1.0, w.running / RUNNING)))
             else:
                 w.boilerplate = True
@@ -257,10 +315,10 @@ def _judge(wrappers: list[Wrapper], found: list[Block]) -> None:
             b.named = w.weight
 
 
-def gain(block: Block) -> float:
+def gain(block: Block, start: float = START) -> float:
     """Cost saved by calling a block content rather than boilerplate."""
     n = len(block.text)
-    score = START + block.parent.prior + block.named + LONG_TEXT * min(1.0, n / 200) + LINKS * min(1.0, block.linked / n)
+    score = start + block.parent.prior + block.named + LONG_TEXT * min(1.0, n / 200) + LINKS * min(1.0, block.linked / n)
     if block.text[-1] in ".!?…。":
         score += SENTENCE
     if block.parent.tag in ("h1", "h2", "h3"):
@@ -346,7 +404,8 @@ def main_text(html: str) -> str:
         if b.place in last:
             edges[last[b.place], i] = edges.get((last[b.place], i), 0) + SIBLING
         last[b.place] = i
-    kept = minimum_cut([gain(b) for b in found], edges)
+    start = START if any(b.parent.prior == INSIDE_ARTICLE for b in found) else PLAIN
+    kept = minimum_cut([gain(b, start) for b in found], edges)
     return "\n".join(b.text for b, keep in zip(found, kept, strict=True) if keep)
 
 
@@ -357,13 +416,14 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     empty text.  The column ``html`` is left out, and columns of ``pages`` named
     ``text`` or ``n_chars`` are replaced.  An empty table gives an empty result.
     """
-    kept = [c for c in pages.columns if c.lower() not in (html.lower(), "text", "n_chars", "_html")]
+    kept = [c for c in pages.columns if c.lower() not in (html.lower(), "text", "n_chars")]
+    source = "_" * max(map(len, pages.columns)) + "_html"  # longer than any other name
     shape = pages.select(*kept).schema.add("text", "string").add("n_chars", "long")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py()) for h in batch.column("_html")]
+            texts = [main_text(h.as_py()) for h in batch.column(source)]
             made = [pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
             yield pa.record_batch([*(batch.column(c) for c in kept), *made], [*kept, "text", "n_chars"])
 
-    return pages.select(*kept, F.coalesce(F.col(html), F.lit("")).alias("_html")).mapInArrow(extract, shape)
+    return pages.select(*kept, F.coalesce(F.col(html), F.lit("")).alias(source)).mapInArrow(extract, shape)
