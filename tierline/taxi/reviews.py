@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.operators.ranks import exact_percentiles
 from tierline.taxi.reports import DATE_KEYS, valid_raw_rides
 
 
@@ -14,19 +15,12 @@ def fare_outliers_by_zone(silver: DataFrame) -> DataFrame:
     """Rides whose amount per mile lies outside the 1st to 99th percentile of their pickup zone and month.
 
     The bounds are exact: the smallest value that 1% (99%) of the group's rides do
-    not exceed.  Equal values are counted before they are ranked, and a ride equal
-    to a bound is inside the band.
+    not exceed.  A ride equal to a bound is inside the band.
     """
     group = ["PickupLocationId", "PickupYear", "PickupMonth"]
     rides = silver.withColumn("amount_per_mile", F.col("TotalAmount") / F.col("TripDistance"))
-    values = rides.groupBy(*group, "amount_per_mile").agg(F.count("*").alias("n"))
-    ranked = Window.partitionBy(*group).orderBy("amount_per_mile")
-    reached = values.select(*group, "amount_per_mile", "n", F.sum("n").over(ranked).alias("upto"))
-    sized = reached.withColumn("total", F.sum("n").over(Window.partitionBy(*group)))
-    bounds = sized.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(
-        F.min(F.when(F.col("upto") * 100 >= F.col("total"), F.col("amount_per_mile"))).alias("p01"),
-        F.min(F.when(F.col("upto") * 100 >= F.col("total") * 99, F.col("amount_per_mile"))).alias("p99"),
-    )
+    bounds = exact_percentiles(rides, group, "amount_per_mile", {"p01": 1, "p99": 99})
+    bounds = bounds.select(*[F.col(c).alias(f"_{c}") for c in group], "p01", "p99")
     same: Column = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group))
     return rides.join(bounds, same).where("amount_per_mile < p01 or amount_per_mile > p99").select(
         "RideId", "VendorId", "PickupTime", *group, "TripDistance", "TotalAmount", "amount_per_mile", "p01", "p99"
@@ -69,10 +63,18 @@ def double_booked_cabs(raw: DataFrame) -> DataFrame:
         F.struct(F.col("PickupTime").alias("at"), F.lit(1).alias("is_start")), F.struct(F.col("DropTime").alias("at"), F.lit(0).alias("is_start"))
     )))
 
+    # A cab's moments are counted day by day, since a placeholder may stand for very many cabs
+    moments = moments.withColumn("day", F.to_date("at"))
+    counts = [F.sum("is_start").alias("starts"), F.sum(1 - F.col("is_start")).alias("ends")]
+    earlier = Window.partitionBy("cab").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("cab", "day").agg(*counts)
+    before = days.select("cab", "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("starts", "ends")])
+
     def overlaps(*keys: str) -> Column:
         """At an end: starts so far; at a start: minus the ends so far."""
         past = Window.partitionBy(*keys).orderBy("at", "is_start")
         return F.when(F.col("is_start") == 0, F.sum("is_start").over(past)).otherwise(-F.sum(1 - F.col("is_start")).over(past))
 
-    counted = moments.withColumn("n", overlaps("cab") - overlaps("cab", "RideId"))
+    earlier_days = F.when(F.col("is_start") == 0, F.col("starts")).otherwise(-F.col("ends"))
+    counted = moments.join(before, ["cab", "day"]).withColumn("n", earlier_days + overlaps("cab", "day") - overlaps("cab", "RideId"))
     return counted.groupBy(*ride).agg(F.sum("n").alias("clashes")).where("clashes > 0")
