@@ -217,7 +217,10 @@ class Lake:
                 if done:
                     # The load time differs between attempts and doesn't identify a row.
                     same = [c for c in df.columns if c != "CreatedOn"]
-                    missing = df.select(*same).exceptAll(stored.select(*same)).withColumn("CreatedOn", F.current_timestamp())
+                    maps = [f.name for f in df.schema if isinstance(f.dataType, T.MapType)]  # maps can't be compared, their entries can
+                    listed = {c: F.array_sort(F.map_entries(c)) for c in maps}
+                    missing = df.select(*same).withColumns(listed).exceptAll(stored.select(*same).withColumns(listed))
+                    missing = missing.withColumns({c: F.map_from_entries(c) for c in maps} | {"CreatedOn": F.current_timestamp()})
                     df = missing.select(*df.columns)
         rows = done + self._write(spec, df, path, "append")
         self.record(spec.name, APPEND, rows, batch_id, path)

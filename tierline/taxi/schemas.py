@@ -146,6 +146,12 @@ ZONE_RULE_METRICS = TableSpec("zone_rule_metrics")
 RIDES_BRONZE_INC = TableSpec(
     "rides_bronze_inc", BRONZE_INC_SCHEMA, ("VendorId",), RIDES_BRONZE_COMMENT, spread_rows=True
 )
+PARTNER_BRONZE = TableSpec(
+    "partner_rides_bronze",
+    declared(*RIDE_FIELDS, ("extra_fields", T.MapType(T.StringType(), T.StringType())), ("FileName", "string"), ("CreatedOn", "timestamp"), ("LoadBatch", "bigint")),
+    ("VendorId",),
+    spread_rows=True,
+)
 RIDES_SILVER_INC = TableSpec("rides_silver_inc", SILVER_INC_STORED, ("PickupLocationId",))
 RIDES_SEED = TableSpec("rides_seed", SILVER_INC_STORED, published=False)
 RIDE_HISTORY = TableSpec("ride_history", HISTORY_SCHEMA)
