@@ -6,10 +6,12 @@ from itertools import permutations
 import pytest
 
 from rides import FILE_1, FILE_2, ZONE_DDL, ZONES, write_csv
+from tierline.operators.summaries import summarize
 from tierline.plans.tables import Lake, TableSpec
 from tierline.streaming.refresh import refresh_complete, refresh_incremental
 from tierline.taxi import schemas as S
-from tierline.taxi.history import extend_history, refresh_history
+from tierline.taxi.deliveries import backfill_silver
+from tierline.taxi.history import extend_history, publish_route_changes, refresh_history
 from tierline.taxi.incremental import IncrementalRides
 
 DAYS = [dt.datetime(2022, 3, d) for d in (3, 4, 5, 6)]
@@ -64,3 +66,21 @@ def test_incremental_table_refuses_a_source_that_is_replaced(spark, scratch):
         assert refresh_incremental(lake, grown, TableSpec("copy")) == 5
         assert refresh_complete(lake, grown, TableSpec("all")) == total
     assert refresh_incremental(lake, grown, TableSpec("copy")) == 0
+
+
+def test_route_feed_grows_by_landing_days_and_replays_to_the_last_state(spark, scratch, data_root):
+    lines = spark.read.parquet(str(data_root / "sf0.001" / "trip_deliveries.parquet"))
+    lake = Lake(spark, scratch)
+    first = publish_route_changes(lake, lines.where("to_date(landed_at) <= date'2024-02-15'")).count()
+    feed = publish_route_changes(lake, lines)
+    assert 0 < first < feed.count()
+    assert sorted(feed.collect(), key=repr) == sorted(publish_route_changes(lake, lines).collect(), key=repr)
+    state = {}
+    for r in sorted(feed.collect(), key=lambda r: r.as_of):
+        route = r.PickupLocationId, r.DropLocationId
+        assert (route in state) == (r.change != "insert")
+        state[route] = r
+        if r.change == "delete":
+            del state[route]
+    gold = summarize(backfill_silver(lines), ["PickupLocationId", "DropLocationId"]).collect()
+    assert {k: (r.TotalRides, round(r.TotalAmount, 6)) for k, r in state.items()} == {tuple(g[:2]): (g.TotalRides, round(g.TotalAmount, 6)) for g in gold}

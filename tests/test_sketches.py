@@ -21,6 +21,24 @@ def test_distinct_estimates_within_bounds(spark, data_root):
     assert all(r.rides == r["rides"] for r in rows)
 
 
+def test_trailing_estimates_within_bounds(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    valid = jobs._raw(spark, data_dir).where("TotalAmount > 0 and TripDistance > 0 and PickupTime is not null")
+    days = {}
+    for r in valid.select(F.to_date("PickupTime").alias("day"), "CabNumber", "DriverLicenseNumber").collect():
+        days.setdefault(r.day, []).append(r)
+    rows = jobs.active_cabs_by_trailing_period(spark, data_dir).collect()
+    assert {(r.pickup_date, r.days) for r in rows} == {(d, n) for d in days for n in (7, 28)}
+    errors = []
+    for r in rows:
+        rides = [x for d, some in days.items() if 0 <= (r.pickup_date - d).days < r.days for x in some]
+        assert r.rides == len(rides)
+        for estimate, column in ((r.cabs_est, "CabNumber"), (r.drivers_est, "DriverLicenseNumber")):
+            exact = len({x[column] for x in rides} - {None})
+            errors.append(abs(estimate - exact) / max(exact, 1))
+    assert max(errors) <= 0.10 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
 def test_duration_quantiles_rank_within_one_percent(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     got = {r.PickupLocationId: r for r in jobs.trip_duration_quantiles_by_zone(spark, data_dir).collect()}

@@ -6,13 +6,14 @@ landed at that time hold for its key, ties settled as in the silver upsert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.dates import use_utc
 from tierline.operators.changes import latest_per_key, split_by_keys
 from tierline.operators.quality import enforce
 from tierline.operators.summaries import summarize
+from tierline.plans.tables import Lake
 from tierline.streaming.runs import run_to_completion
 from tierline.taxi import reports as R
 from tierline.taxi import schemas as S
@@ -101,3 +102,46 @@ def daily_gold_as_of(deliveries: DataFrame) -> DataFrame:
         .groupBy("as_of", *R.DATE_KEYS)
         .agg(*[F.sum(c).alias(c) for c in ("TotalRides", "TotalDistance", "TotalAmount")])
     )
+
+
+def route_changes(deliveries: DataFrame) -> DataFrame:
+    """What each landing day changed in the route summary: inserted, updated and deleted routes with their new sums.
+
+    No day's summary is recomputed.  A ride's new version adds its values to its route,
+    and takes those of the version before from the route where they were counted.
+    Sums are exact decimals, so values that only moved about leave no change.
+    Fails, as the upsert would, if any line lacks a positive ride id.
+    """
+    valid = enforce(change_rows(delivered_rides(deliveries)), S.RIDE_RULES)
+    landed = valid.withColumn("as_of", F.to_date("LandedAt"))
+    daily = latest_per_key(landed, [*S.RIDE_KEYS, "as_of"], S.RIDE_SEQUENCE, S.RIDE_TIE_BREAK)
+
+    def counted(sign: int) -> Column:
+        sums = [(sign * F.col(c).cast("decimal(28,10)")).cast("decimal(28,10)").alias(c) for c in ("TripDistance", "TotalAmount")]
+        return F.struct(*R.ROUTE_KEYS, F.lit(sign).alias("rides"), *sums)
+
+    before = F.lag(counted(-1)).over(Window.partitionBy(*S.RIDE_KEYS).orderBy("as_of"))
+    moved = daily.select("as_of", F.array_compact(F.array(counted(1), before)).alias("moved")).select("as_of", F.inline("moved"))
+    measures = {"TotalRides": "rides", "TotalDistance": "TripDistance", "TotalAmount": "TotalAmount"}
+    steps = moved.groupBy("as_of", *R.ROUTE_KEYS).agg(*[F.sum(c).alias(f"_{n}") for n, c in measures.items()])
+    so_far = Window.partitionBy(*R.ROUTE_KEYS).orderBy("as_of")
+    states = steps.select("*", *[F.sum(f"_{n}").over(so_far).alias(n) for n in measures])
+    change = F.when(F.col("TotalRides") == F.col("_TotalRides"), "insert").when(F.col("TotalRides") == 0, "delete").otherwise("update")
+    new = [F.when(F.col("TotalRides") > 0, F.col(n).cast("long" if n == "TotalRides" else "double")).alias(n) for n in measures]
+    changed = states.where("_TotalRides <> 0 or _TotalDistance <> 0 or _TotalAmount <> 0")
+    return changed.select("as_of", *R.ROUTE_KEYS, change.alias("change"), *new)
+
+
+def publish_route_changes(lake: Lake, deliveries: DataFrame) -> DataFrame:
+    """Append the changes of every landing day since the last call to the stored feed; returns the feed.
+
+    Call it when a landing day is over: later files of a published day are not looked at again.
+    """
+    feed, day = S.ROUTE_CHANGES, F.datediff("as_of", F.lit("1970-01-01").cast("date")).cast("bigint")
+    landed = deliveries.agg(F.max(F.to_date("landed_at")).alias("as_of")).select(day).first()[0]
+    last = lake.latest(feed.name)
+    if landed is not None and (last is None or last["batch_id"] < landed):
+        changes = route_changes(deliveries)
+        new = changes if last is None else changes.where(day > last["batch_id"])
+        lake.append(feed, new.withColumn("LoadBatch", F.lit(landed).cast("bigint")), landed)
+    return lake.read(feed).drop("LoadBatch")

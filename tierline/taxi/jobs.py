@@ -17,6 +17,7 @@ from tierline.operators.changes import latest_per_key
 from tierline.plans.storage import default_root, slug
 from tierline.plans.tables import Lake, partition_counts
 from tierline.sources.files import read_files
+from tierline.taxi import activity
 from tierline.taxi import deliveries as D
 from tierline.taxi import history
 from tierline.taxi import reports as R
@@ -269,6 +270,18 @@ def daily_gold_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_gold_as_of(_deliveries(spark, data_dir))
 
 
+def route_gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landing day changed in the route summary, from the stored feed."""
+    return history.publish_route_changes(lake_for(spark, data_dir, "feed"), _deliveries(spark, data_dir))
+
+
+def active_cabs_by_trailing_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each day's summary of active cabs and drivers, and estimate those of the week and four weeks up to each day."""
+    lake = lake_for(spark, data_dir, "activity")
+    lake.overwrite(S.DAILY_ACTIVITY, activity.daily_activity(_raw(spark, data_dir)))
+    return activity.trailing_activity(lake.read(S.DAILY_ACTIVITY))
+
+
 def published_tables(spark: SparkSession, database: str, names: set[str]) -> DataFrame:
     """Those tables and views of ``database`` that ``names`` holds: kind, partition columns and row count read in a new session."""
     fresh = spark.newSession()

@@ -23,6 +23,7 @@ from tierline.operators.summaries import (
 from tierline.taxi import schemas as S
 from tierline.taxi.zones import valid_zones
 
+ROUTE_KEYS = ["PickupLocationId", "DropLocationId"]
 DATE_KEYS = ["PickupYear", "PickupMonth", "PickupDay"]
 
 

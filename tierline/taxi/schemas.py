@@ -153,6 +153,14 @@ PARTNER_BRONZE = TableSpec(
     spread_rows=True,
 )
 RIDES_SILVER_INC = TableSpec("rides_silver_inc", SILVER_INC_STORED, ("PickupLocationId",))
+DAILY_ACTIVITY = TableSpec("daily_activity")
+ROUTE_CHANGES = TableSpec(
+    "gold_by_location_changes",
+    declared(
+        ("as_of", "date"), ("PickupLocationId", "int"), ("DropLocationId", "int"), ("change", "string"),
+        ("TotalRides", "bigint"), ("TotalDistance", "double"), ("TotalAmount", "double"), ("LoadBatch", "bigint"),
+    ),
+)
 RIDES_SEED = TableSpec("rides_seed", SILVER_INC_STORED, published=False)
 RIDE_HISTORY = TableSpec("ride_history", HISTORY_SCHEMA)
 GOLD_BY_DATE_INC = TableSpec("gold_by_date_inc")
