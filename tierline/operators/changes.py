@@ -65,6 +65,24 @@ def split_by_keys(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     return current.join(changed, cond, "left_semi"), current.join(changed, cond, "left_anti")
 
 
+def merge_changes(
+    current: DataFrame | None,
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence_by: Sequence[str],
+    tie_break: Sequence[str] | None = None,
+) -> tuple[DataFrame | None, DataFrame]:
+    """The stored rows that ``changes`` leave alone (``None`` without a target), and the rows of all keys that they touch.
+
+    Arguments are those of :func:`apply_changes`.
+    """
+    changes = changes.select(*(current.columns if current is not None else changes.columns))
+    if current is None:
+        return None, latest_per_key(changes, keys, sequence_by, tie_break)
+    touched, untouched = split_by_keys(current, changes, keys)
+    return untouched, latest_per_key(touched.unionByName(changes), keys, sequence_by, tie_break)
+
+
 def apply_changes(
     current: DataFrame | None,
     changes: DataFrame,
@@ -80,9 +98,5 @@ def apply_changes(
     pass through without a shuffle.  The changed keys are broadcast when their
     size is within the broadcast limit, and joined by shuffle otherwise.
     """
-    changes = changes.select(*(current.columns if current is not None else changes.columns))
-    if current is None:
-        return latest_per_key(changes, keys, sequence_by, tie_break)
-    touched, untouched = split_by_keys(current, changes, keys)
-    merged = latest_per_key(touched.unionByName(changes), keys, sequence_by, tie_break)
-    return untouched.unionByName(merged)
+    untouched, merged = merge_changes(current, changes, keys, sequence_by, tie_break)
+    return merged if untouched is None else untouched.unionByName(merged)

@@ -35,6 +35,11 @@ APPEND = "append"
 UPSERT = "upsert"
 REWRITE = "rewrite"
 
+#: Where the changes to a snapshot lie in its folder; overwriting the snapshot removes them.
+CHANGES = "/_changes/rows"
+#: The largest share of a snapshot's rows that may wait beside it.
+WAITING = 0.1
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -53,7 +58,8 @@ class TableSpec:
     """A dataset's name, declared schema, layout and comments.
 
     ``schema`` may be ``None`` for tables whose schema comes from the query.
-    Column comments travel in the schema's field metadata.
+    Column comments travel in the schema's field metadata.  An upsert target
+    names its ``keys``.
     """
 
     name: str
@@ -62,6 +68,7 @@ class TableSpec:
     comment: str | None = None
     spread_rows: bool = False
     published: bool = True
+    keys: tuple[str, ...] = ()
 
 
 def _quote(text: str) -> str:
@@ -115,14 +122,14 @@ class Lake:
         return hist.select(*HISTORY_SCHEMA.fieldNames()).orderBy(F.col("table_name"), F.col("version").desc())
 
     def _entries(self, name: str) -> list:
-        """Committed writes of ``name`` as (version, batch_id, path, operation) rows, oldest first.
+        """Committed writes of ``name`` as (version, batch_id, path, operation, num_output_rows) rows, oldest first.
 
         Read again only if another process has committed the next version.
         """
         known = self._log.get(name, [])
         following = int(known[-1]["version"]) + 1 if known else 0
         if path_exists(self.spark, self._version_path(name, following)):
-            rows = self.history(name).select("version", "batch_id", "path", "operation").collect()
+            rows = self.history(name).select("version", "batch_id", "path", "operation", "num_output_rows").collect()
             self._log[name] = known = sorted(rows, key=lambda r: r["version"])
         return known
 
@@ -159,7 +166,7 @@ class Lake:
         # the same version cannot both commit.
         write_new_file(self.spark, self._version_path(name, version), json.dumps(entry) + "\n")
         self._log[name] = self._log.get(name, []) + [
-            Row(version=version, batch_id=batch_id, path=path, operation=operation)
+            Row(version=version, batch_id=batch_id, path=path, operation=operation, num_output_rows=int(rows))
         ]
         return version
 
@@ -265,11 +272,53 @@ class Lake:
         """
         return self._replace(spec, df, UPSERT, batch_id)
 
+    def takes_changes(self, spec: TableSpec, changes: DataFrame) -> bool:
+        """Whether ``changes`` are few enough to wait beside the table's snapshot with those that wait already."""
+        snapshot = [e for e in self._entries(spec.name) if not e["path"].endswith(CHANGES)]
+        if not snapshot:
+            return False
+        room = WAITING * snapshot[-1]["num_output_rows"] - sum(e["num_output_rows"] for e in self._waiting(spec))
+        return room >= 1 and changes.count() <= room
+
+    def _waiting(self, spec: TableSpec) -> list:
+        """The committed changes since the latest snapshot."""
+        entries = self._entries(spec.name)
+        last = max((i for i, e in enumerate(entries) if not e["path"].endswith(CHANGES)), default=-1)
+        return entries[last + 1 :]
+
+    def write_changes(self, spec: TableSpec, changed: DataFrame, batch_id: int) -> int:
+        """Store the new rows of some keys of an upsert target, whose snapshot stays as it is; returns rows written.
+
+        A repeated batch may store its rows twice; readers take one of each key.
+        """
+        if self.committed(spec.name, batch_id):
+            return 0
+        path = self.current_path(spec) + CHANGES
+        rows = self._write(TableSpec(spec.name), changed.withColumn("LoadBatch", F.lit(batch_id).cast("bigint")), path, "append")
+        self.record(spec.name, UPSERT, rows, batch_id, path)
+        if self.database and spec.published:
+            self._unpublish(self.qualified(spec.name))
+            self.publish_view(spec.name, self._merged(spec), spec.comment)
+        return rows
+
+    def _merged(self, spec: TableSpec) -> str:
+        """SQL for the snapshot with its waiting changes: the latest stored row of every key."""
+        path, schema = self.current_path(spec), spec.schema
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        batches = ", ".join(str(e["batch_id"]) for e in self._waiting(spec))
+        keys = ", ".join(f"`{k}`" for k in spec.keys)
+        same = " AND ".join(f"changed.new.`{k}` <=> stored.`{k}`" for k in spec.keys)
+        return f"""
+            WITH changed AS (
+              SELECT max_by(struct({columns}), LoadBatch) AS new FROM parquet.`{path}{CHANGES}` WHERE LoadBatch IN ({batches}) GROUP BY {keys}
+            )
+            SELECT {columns} FROM parquet.`{path}` AS stored WHERE NOT EXISTS (SELECT 1 FROM changed WHERE {same})
+            UNION ALL SELECT new.* FROM changed"""
+
     def _replace(self, spec: TableSpec, df: DataFrame, operation: str, batch_id: int | None) -> int:
         if batch_id is not None and self.committed(spec.name, batch_id):
             return 0
-        last = self.latest(spec.name)
-        current = None if last is None else last["path"]
+        current = self.current_path(spec)
         slot = "slot=b" if current and current.endswith("slot=a") else "slot=a"
         path = f"{self.location(spec.name)}/{slot}"
         rows = self._write(spec, df, path, "overwrite")
@@ -279,8 +328,9 @@ class Lake:
 
     # -- reads ---------------------------------------------------------------
     def current_path(self, spec: TableSpec) -> str | None:
+        """The folder of the table's files; changes that wait beside a snapshot lie in it."""
         last = self.latest(spec.name)
-        return None if last is None else last["path"]
+        return None if last is None else last["path"].removesuffix(CHANGES)
 
     def read(self, spec: TableSpec, schema: T.StructType | None = None) -> DataFrame:
         """The latest committed contents, columns in declared order.
@@ -297,6 +347,8 @@ class Lake:
             if schema is None:
                 raise ValueError(f"table {spec.name} has not been written")
             return self.spark.createDataFrame([], schema)
+        if self._waiting(spec):
+            return self.spark.sql(self._merged(spec)).select(*schema.fieldNames())
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -366,7 +418,7 @@ class Lake:
         managed = spark.conf.get("spark.sql.hive.manageFilesourcePartitions")
         spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
         try:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self._unpublish(name)
             spark.sql(
                 f"CREATE TABLE {name} ({', '.join(cols)}) USING parquet{parts}{comment} LOCATION {_quote(path)}"
             )
@@ -374,6 +426,13 @@ class Lake:
             spark.conf.set("spark.sql.hive.manageFilesourcePartitions", managed)
         self._published[name] = path
 
+    def _unpublish(self, name: str) -> None:
+        """Take a table's or view's name out of the catalog; its files stay."""
+        self._published.pop(name, None)
+        if self.spark.catalog.tableExists(name):
+            kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {name}")
+
     def publish_view(self, name: str, sql: str, comment: str | None = None) -> None:
         """Register an unstored view ``database.name`` defined by ``sql``."""
         if not self.database:

@@ -17,8 +17,9 @@ Two streaming queries, each with its own checkpoint:
 
 Every write is committed through the lake's history, keyed by micro-batch id,
 so a restarted query that replays a batch writes nothing twice.  Silver is a
-copy-on-write snapshot: a new version is written beside the current one and
-published only when committed.
+snapshot: a new version is written beside the current one and published only
+when committed.  A batch that changes few rides is stored beside the snapshot
+instead, and merged when reading.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.functions.dates import use_utc
-from tierline.operators.changes import apply_changes
+from tierline.operators.changes import merge_changes
 from tierline.operators.quality import Expectation, ExpectationFailed, drop_violations, expect, rule_metrics
 from tierline.operators.summaries import summarize
 from tierline.plans.tables import Lake, TableSpec
@@ -174,8 +175,12 @@ class IncrementalRides:
             metrics.unpersist()
             changes = drop_violations(rows, self.rules).select(*S.SILVER_INC_STORED.fieldNames())
             current = lake.read(S.RIDES_SILVER_INC) if lake.latest(S.RIDES_SILVER_INC.name) else None
-            merged = apply_changes(current, changes, S.RIDE_KEYS, S.RIDE_SEQUENCE, S.RIDE_TIE_BREAK)
-            lake.write_snapshot(S.RIDES_SILVER_INC, merged, batch_id)
+            untouched, changed = merge_changes(current, changes, S.RIDE_KEYS, S.RIDE_SEQUENCE, S.RIDE_TIE_BREAK)
+            if lake.takes_changes(S.RIDES_SILVER_INC, changes):
+                lake.write_changes(S.RIDES_SILVER_INC, changed, batch_id)
+            else:
+                merged = changed if untouched is None else untouched.unionByName(changed)
+                lake.write_snapshot(S.RIDES_SILVER_INC, merged, batch_id)
         finally:
             batch.unpersist()
         self.refresh_gold(batch_id)

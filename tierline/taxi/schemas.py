@@ -152,7 +152,7 @@ PARTNER_BRONZE = TableSpec(
     ("VendorId",),
     spread_rows=True,
 )
-RIDES_SILVER_INC = TableSpec("rides_silver_inc", SILVER_INC_STORED, ("PickupLocationId",))
+RIDES_SILVER_INC = TableSpec("rides_silver_inc", SILVER_INC_STORED, ("PickupLocationId",), keys=RIDE_KEYS)
 DAILY_ACTIVITY = TableSpec("daily_activity")
 ROUTE_CHANGES = TableSpec(
     "gold_by_location_changes",
