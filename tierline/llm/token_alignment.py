@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tierline.llm.shared import by_size, saved, utf8
 
 #: Most bytes of text in a block, unless one document is longer.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 #: Tokens after which a text is cut at the next place where tokens of both kinds end, so that none holds the others up.
 STRETCH = 64
 #: How byte-level tokenizers of this family split a text.
