@@ -196,3 +196,16 @@ def test_old_files_and_changed_zones_reach_the_next_run(spark, scratch):
     pipe.zones = lambda: spark.createDataFrame([], make_pipeline(spark, scratch).zones().schema)
     pipe.run()
     assert pipe.gold_by_zone().count() == 0 and pipe.bronze().count() == rides
+
+
+def test_gold_follows_changed_zones_after_a_replayed_batch(spark, scratch):
+    pipe = make_pipeline(spark, scratch)
+    write_csv(f"{scratch}/landing", "a.csv", FILE_1, LANDED_1)
+    pipe.run()
+    commits = f"{scratch}/lake/_checkpoints/silver/commits"
+    for name in ("0", ".0.crc"):  # stopped before progress was saved
+        os.remove(os.path.join(commits, name))
+    zones = spark.createDataFrame([(i, "New", z, s) for i, _, z, s in ZONES], ZONE_DDL)
+    pipe.zones = lambda: zones
+    pipe.run()
+    assert {r.Borough for r in pipe.gold_by_zone().collect()} == {"New"}
