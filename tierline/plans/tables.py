@@ -59,7 +59,8 @@ class TableSpec:
 
     ``schema`` may be ``None`` for tables whose schema comes from the query.
     Column comments travel in the schema's field metadata.  An upsert target
-    names its ``keys``.
+    names its ``keys``.  ``block_rows`` bounds the rows of a Parquet row group, the
+    smallest part of a file that a filter can skip.
     """
 
     name: str
@@ -69,6 +70,7 @@ class TableSpec:
     spread_rows: bool = False
     published: bool = True
     keys: tuple[str, ...] = ()
+    block_rows: int | None = None
 
 
 def _quote(text: str) -> str:
@@ -186,6 +188,8 @@ class Lake:
         # An overwrite replaces the whole table, whatever the session's
         # partition overwrite mode says.
         writer = writer.option("partitionOverwriteMode", "static")
+        if spec.block_rows:
+            writer = writer.option("parquet.block.row.count.limit", spec.block_rows)
         writer.parquet(path)
         try:
             return int(obs.get["rows"])

@@ -19,7 +19,7 @@ from tierline.plans.tables import Lake, partition_counts
 from tierline.sources.files import read_files
 from tierline.taxi import activity
 from tierline.taxi import deliveries as D
-from tierline.taxi import history
+from tierline.taxi import history, layout
 from tierline.taxi import reports as R
 from tierline.taxi import reviews
 from tierline.taxi import schemas as S
@@ -86,6 +86,12 @@ def partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.unionByName(silver)
 
 
+def rides_layout_by_zone_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the silver rides by zone and time; per zone and day, how much of that table a lookup reads."""
+    stored = layout.store_by_zone_and_time(lake_for(spark, data_dir, "layout"), _silver(spark, data_dir))
+    return layout.blocks_read(stored, layout.RIDES_BY_ZONE_AND_TIME.block_rows)
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_silver(read_source(spark, data_dir, "taxi_trips"))
 
