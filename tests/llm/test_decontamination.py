@@ -1,10 +1,12 @@
 import random
+import time
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import ODD, documents
 from tierline.llm import decontamination
-from tierline.llm.decontamination import WORD, find_leaks, similarity
+from tierline.llm.decontamination import WORD, Items, find_leaks, similarities, similarity
 from tierline.llm.queries import benchmark_leaks
 
 
@@ -42,6 +44,24 @@ def test_leaks_equal_a_comparison_with_every_window(spark, monkeypatch, items_at
         assert len(words) < 5 or similarity(words, items[r.item_id]) == pytest.approx(r.similarity)
 
 
+def test_similarities_of_all_windows_equal_those_of_each():
+    pick = random.Random(3)
+    for _ in range(300):
+        words, item = (pick.choices("ab" if pick.random() < 0.5 else "abc", k=pick.randrange(low, 40)) for low in (12, 5))
+        size = pick.randrange(1, len(words) - 4)
+        starts = np.arange(len(words) - 4 - size + 1)
+        assert similarities(words, starts, size, item).tolist() == [similarity(words[s : s + size + 4], item) for s in starts]
+
+
+def test_a_very_long_item_is_found_in_linear_time():
+    pick = random.Random(4)
+    item = [f"w{pick.randrange(3000)}" for _ in range(50_000)]
+    known, text = Items([(1, " ".join(item))], 0.8), " ".join(["before"] * 9 + item[:-100] + ["after"] * 900)
+    began = time.monotonic()
+    ((found, score, first, _),) = known.matches(text)
+    assert found == 1 and score > 0.99 and first <= 9 and time.monotonic() - began < 10
+
+
 def test_short_items_inside_longer_documents(spark, scratch):
     documents(spark, ["Well, who AM I now? Who am I?", "yes", "who am", *ODD]).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, "Who am I?"), (2, "yes"), (3, "who am i")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")

@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -68,5 +69,12 @@ def test_other_versions_and_kinds_are_not_taken_for_the_template():
     assert [name for name, *_ in known.find("Licensed under the Own License. Released under CC BY 4.0.")] == ["Own-1", "CC-BY-4.0"]
 
 
+def test_many_repeated_notices_are_all_found_in_linear_time():
+    began = time.monotonic()
+    found = Templates(LICENSES, 0.8).find("Distributed under the MIT License. Some other words stand here. " * 20_000)
+    assert [name for name, *_ in found] == ["MIT"] * 20_000 and time.monotonic() - began < 20
+    assert all(a[3] < b[2] for a, b in zip(found, found[1:]))
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []

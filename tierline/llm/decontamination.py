@@ -25,7 +25,7 @@ WORDS = 5
 #: Bits in which the fingerprints of similar passages may differ, and the bits that one of their bytes then differs in at most.
 RADIUS, BYTE_RADIUS = 23, 2
 #: Items, and characters of their text, that are sent to the workers at a time.
-ITEMS, ITEM_CHARS = 4096, 8_000_000
+ITEMS, ITEM_CHARS = 16384, 8_000_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 
@@ -46,17 +46,42 @@ def _shingle_hashes(words: np.ndarray, at: np.ndarray | None = None) -> np.ndarr
     return total ^ (total >> np.uint64(29))
 
 
-def _fingerprint(shingles: np.ndarray) -> np.uint64:
-    bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
-    return np.packbits(2 * bits > len(shingles)).view(np.uint64)[0]
+def _fingerprints(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """SimHash fingerprints of the windows of ``size`` shingles at ``starts``; a running count of each bit serves them all."""
+    marks = np.zeros(len(starts), np.uint64)
+    for bit in np.arange(64, dtype=np.uint64):
+        ones = np.concatenate([[0], np.cumsum(shingles >> bit & np.uint64(1), dtype=np.int64)])
+        marks |= (2 * (ones[starts + size] - ones[starts]) > size).astype(np.uint64) << bit
+    return marks
+
+
+def _shingles(words: list[str]) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[i:] for i in range(WORDS)), strict=False)
 
 
 def similarity(a: list[str], b: list[str]) -> float:
     """Weighted Jaccard similarity of two passages' shingles, each weighted by how often it occurs."""
-    one, two = (Counter(zip(*(words[i:] for i in range(WORDS)), strict=False)) for words in (a, b))
+    one, two = Counter(_shingles(a)), Counter(_shingles(b))
     return sum((one & two).values()) / max(1, sum((one | two).values()))
 
 
+def similarities(words: list[str], starts: np.ndarray, size: int, item: list[str]) -> np.ndarray:
+    """The :func:`similarity` of the item and each window of ``size`` shingles at ``starts``, in one pass over the words.
+
+    A shingle that the item holds n times counts in those windows that hold it, but not n copies of it before.
+    """
+    wanted, copies = Counter(_shingles(item)), defaultdict(list)
+    changes = [0] * (len(words) + 1)
+    for place, shingle in enumerate(_shingles(words)):
+        if shingle in wanted:
+            before, n = copies[shingle], wanted[shingle]
+            changes[max(place - size + 1, before[-n] + 1 if len(before) >= n else 0)] += 1
+            changes[place + 1] -= 1
+            before.append(place)
+    shared = np.cumsum(changes)[starts]
+    return shared / (size + len(item) - WORDS + 1 - shared)
+
+
 class Items:
     """Benchmark items, indexed for lookup by fingerprint."""
 
@@ -75,7 +100,7 @@ class Items:
         sizes = np.repeat(self.sizes, [len(s) for s in shingles])
         pairs = sorted(set(zip(np.concatenate([np.zeros(0, np.uint64), *shingles]).tolist(), sizes.tolist(), strict=True)))
         self.shingles, self.shingle_sizes = np.array([h for h, _ in pairs], np.uint64), np.array([n for _, n in pairs], np.int64)
-        self.prints = np.array([_fingerprint(s) for s in shingles], np.uint64)
+        self.prints = np.array([_fingerprints(s, np.zeros(1, np.int64), len(s))[0] for s in shingles], np.uint64)
         near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= BYTE_RADIUS
         self.blocks = [near[:, byte] for byte in self.prints.view(np.uint8).reshape(-1, 8).T]  # [byte of a window, item]
 
@@ -103,24 +128,31 @@ class Items:
         if not len(hit):
             return
         owners = [self.shingle_sizes[a:b] for a, b in zip(first[hit], last[hit], strict=True)]
-        places, owned = np.repeat(at[hit], [len(o) for o in owners]), np.concatenate(owners)
+        hits, owned = np.repeat(at[hit], [len(o) for o in owners]), np.concatenate(owners)
         best: dict[int, tuple] = {}
         for size in np.unique(owned):
             # A window reaches the threshold only if enough of its shingles belong to items of its size
             window = min(int(size), len(words)) - WORDS + 1
             least = self.threshold * (window + size - WORDS + 1) / (1 + self.threshold)
-            mine = places[owned == size]
+            mine = hits[owned == size]
             low, high = max(0, int(mine[0]) - window + 1), min(full - window, int(mine[-1]))
             starts = np.arange(low, high + 1)
             inside = np.searchsorted(mine, starts + window) - np.searchsorted(mine, starts)
-            for start in starts[inside >= least - 1e-9].tolist():
-                passage = words[start : start + window + WORDS - 1]
-                mark = _fingerprint(_shingle_hashes(_word_hashes(passage)))
-                candidate = self.sizes == size
-                candidate &= reduce(np.logical_or, (b[v] for b, v in zip(self.blocks, np.array([mark]).view(np.uint8), strict=True)))
-                for k in np.flatnonzero(candidate):
-                    if np.bitwise_count(self.prints[k] ^ mark) <= RADIUS and (s := similarity(passage, self.items[k][1])) >= self.threshold:
-                        best[k] = max(best.get(k, (0,)), (s, -start, start + len(passage) - 1))
+            starts, same_size = starts[inside >= least - 1e-9], np.flatnonzero(self.sizes == size)
+            for near in np.split(starts, np.flatnonzero(np.diff(starts) > window) + 1) if len(starts) else ():
+                passage, places = words[near[0] : near[-1] + window + WORDS - 1], near - near[0]
+                marks = _fingerprints(_shingle_hashes(_word_hashes(passage)), places, window)
+                candidates = defaultdict(list)
+                for n, mark in enumerate(marks):
+                    alike = reduce(np.logical_or, (b[v, same_size] for b, v in zip(self.blocks, mark.reshape(1).view(np.uint8), strict=True)))
+                    for k in same_size[alike & (np.bitwise_count(self.prints[same_size] ^ mark) <= RADIUS)].tolist():
+                        candidates[k].append(n)
+                for k, found in candidates.items():
+                    scores = similarities(passage, places[found], window, self.items[k][1])
+                    top = int(np.argmax(scores))
+                    if scores[top] >= self.threshold:
+                        start = int(near[found[top]])
+                        best[k] = max(best.get(k, (0,)), (float(scores[top]), -start, start + window + WORDS - 2))
         for k, (s, start, end) in best.items():
             yield self.items[k][0], s, -start, end
 

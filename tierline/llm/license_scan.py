@@ -129,14 +129,15 @@ class Templates:
                 pairs = align(here, template)
                 if len(pairs) >= self.least * len(template) - 1e-9 and self._same_license(t, here, pairs):
                     found.add((len(pairs), len(pairs) / len(template), name, first + pairs[0][0], first + pairs[-1][0]))
-        kept: list[tuple] = []
+        kept: list[tuple] = []  # by place; they don't overlap, so a match can only meet its neighbours
         for match in sorted(found, key=lambda m: (-m[0], -m[1], m[3], m[2])):
-            if all(match[4] < k[3] or match[3] > k[4] for k in kept):
-                kept.append(match)
+            place = bisect_left(kept, match[3], key=lambda k: k[3])
+            if all(match[4] < k[3] or match[3] > k[4] for k in kept[max(0, place - 1) : place + 1]):
+                kept.insert(place, match)
         spans = [m.span() for m in WORD.finditer(text)] if kept else []
         if kept and len(spans) != len(words):  # lower case may add characters that end a word
             spans = [m.span() for m in WORD.finditer(text.lower())]
-        return [(name, coverage, spans[a][0], spans[b][1]) for _, coverage, name, a, b in sorted(kept, key=lambda m: m[3])]
+        return [(name, coverage, spans[a][0], spans[b][1]) for _, coverage, name, a, b in kept]
 
 
 def scan_licenses(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
