@@ -1,5 +1,6 @@
 """Physical plans: filters and columns reach the scan, zones are broadcast, no Python in hot paths."""
 
+from tierline.plans.tables import Lake, TableSpec
 from tierline.taxi import jobs, reports as R
 from tierline.taxi.batch import silver_rides, typed_rides
 from tierline.sources.files import read_files
@@ -37,3 +38,24 @@ def test_latest_per_key_combines_map_side(spark, data_root):
     df = jobs.events_latest_by_key(spark, str(data_root / "sf0.01"))
     p = plan(df)
     assert "partial_max" in p
+
+
+def executed_plans(spark, action):
+    """The plans of everything that ``action`` ran."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    spark.range(1).collect()  # a marker: earlier runs are reported before it
+    seen = store.executionsCount()
+    action()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    found = store.executionsList()
+    return [found.apply(i).physicalPlanDescription() for i in range(seen, found.size())]
+
+
+def test_tables_of_few_partitions_are_written_without_sorting(spark, scratch):
+    rides = spark.range(1000, numPartitions=2).selectExpr("id", "id % 3 AS VendorId")
+    spec = TableSpec("rides", rides.schema, ("VendorId",), spread_rows=True)
+    plans = executed_plans(spark, lambda: Lake(spark, scratch).overwrite(spec, rides))
+    writes = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p]
+    assert writes and not any("Sort" in p for p in writes)
+    stored = Lake(spark, scratch).read(spec)
+    assert stored.count() == 1000 and len(stored.inputFiles()) == 6
