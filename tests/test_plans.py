@@ -1,8 +1,12 @@
 """Physical plans: filters and columns reach the scan, zones are broadcast, no Python in hot paths."""
 
+import datetime as dt
+
+from rides import FILE_1, ZONE_DDL, ZONES, write_csv
 from tierline.plans.tables import Lake, TableSpec
 from tierline.taxi import jobs, reports as R
 from tierline.taxi.batch import silver_rides, typed_rides
+from tierline.taxi.incremental import IncrementalRides
 from tierline.sources.files import read_files
 
 
@@ -59,3 +63,12 @@ def test_tables_of_few_partitions_are_written_without_sorting(spark, scratch):
     assert writes and not any("Sort" in p for p in writes)
     stored = Lake(spark, scratch).read(spec)
     assert stored.count() == 1000 and len(stored.inputFiles()) == 6
+
+
+def test_upsert_caches_no_whole_rides(spark, scratch):
+    write_csv(f"{scratch}/landing", "a.csv", FILE_1, dt.datetime(2022, 3, 3))
+    zones = spark.createDataFrame(ZONES, ZONE_DDL)
+    pipe = IncrementalRides(spark, f"{scratch}/landing", Lake(spark, f"{scratch}/lake"), lambda: zones)
+    plans = executed_plans(spark, pipe.run)
+    cached = [p for p in plans if "InMemoryTableScan" in p]
+    assert cached and not any("CabNumber" in p for p in cached)
