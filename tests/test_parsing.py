@@ -13,6 +13,16 @@ def test_parse_trimmed_accepts_padding_and_rejects_junk(spark):
     assert got == [12, 12, None, None, None, None, 7, None]
 
 
+def test_white_space_of_any_kind_around_values(spark):
+    pad = " \t\n\r\f\v"
+    expected = {"INT": ("-12", -12), "DOUBLE": ("1.5e1", 15.0), "TIMESTAMP": ("2024-01-04 19:40:08", None)}
+    for kind, (text, value) in expected.items():
+        df = values(spark, [pad + text + pad, text, text + pad + "x", pad])
+        padded, plain, *junk = (r[0] for r in df.select(parse_trimmed("v", kind)).collect())
+        assert padded == plain is not None and junk == [None, None]
+        assert value is None or plain == value
+
+
 def test_double_and_timestamp_shapes(spark):
     df = values(spark, ["2.5", " 0 ", "1e3", "NaN", "Infinity", "1d", ".5"])
     got = [r[0] for r in df.select(parse_trimmed("v", "DOUBLE")).collect()]
