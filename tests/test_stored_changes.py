@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from rides import ZONE_DDL, ZONES, ride, write_csv
-from tierline.plans.tables import CHANGES, Lake
+from tierline.plans.tables import CHANGES, Lake, TableSpec
 from tierline.taxi import maintenance
 from tierline.taxi import schemas as S
 from tierline.taxi.incremental import IncrementalRides
@@ -61,3 +61,20 @@ def test_uncommitted_changes_are_not_read(spark, scratch):
     lake.record = record
     assert lake.write_changes(S.RIDES_SILVER_INC, new, 1) == 1 and lake.write_changes(S.RIDES_SILVER_INC, new, 1) == 0
     assert lake.read(S.RIDES_SILVER_INC).where("PickupLocationId = 7").count() == 1 and lake.read(S.RIDES_SILVER_INC).count() == 20
+
+
+def test_a_small_write_by_many_values_is_spread_over_tasks(spark, scratch):
+    lake, spec = Lake(spark, scratch), TableSpec("spread", partition_by=("place",))
+    lake.overwrite(spec, spark.range(400).selectExpr("id", "id % 100 AS place"))
+    files = [f for _, _, found in os.walk(lake.current_path(spec)) for f in found if f.startswith("part-")]
+    assert len(files) == 100 and len({f.split("-")[1] for f in files}) > 1
+
+
+def test_a_view_over_stored_changes_shows_later_ones(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake", "later_changes")
+    spec = TableSpec("amounts", spark.range(0).selectExpr("id", "id AS amount", "id AS place").schema, ("place",), keys=("id",))
+    lake.write_snapshot(spec, spark.range(100).selectExpr("id", "0L AS amount", "id % 3 AS place"), 0)
+    for batch in (1, 2, 3):
+        lake.write_changes(spec, spark.range(batch).selectExpr("id", f"{batch}L AS amount", "7L AS place"), batch)
+        for rows in (lake.read(spec), lake.table(spec.name)):
+            assert rows.count() == 100 and [r.amount for r in rows.where("amount > 0").collect()] == [batch] * batch
