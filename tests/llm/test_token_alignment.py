@@ -5,7 +5,7 @@ import numpy as np
 from tests.llm.rows import ODD, documents
 from tierline.llm import token_alignment
 from tierline.llm.token_alignment import align_tokens, merge, printable_bytes
-from tierline.llm.vocabulary import load, piece_model, tokenizer_spec
+from tierline.llm.vocabulary import piece_model, tokenizer_spec
 
 # Made-up texts; the tokenizers change the one with the low line
 TEXTS = [*ODD, "The ferry left at nine. It's late!", "The ferry left at nine. It's late!", "▁ changed", "a\n\n\n b" * 40, "漢字とferry" * 30]
@@ -16,10 +16,11 @@ def slow(texts):
     import json
 
     from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
 
     spec = tokenizer_spec(None, "byte_bpe_50k.json")
     letters, names = printable_bytes(), {i: p for p, i in json.loads(spec)["model"]["vocab"].items()}
-    bytewise, piecewise = load(spec), SentencePieceProcessor(model_proto=piece_model(None, "piece_bpe_32k.model"))
+    bytewise, piecewise = Tokenizer.from_str(spec), SentencePieceProcessor(model_proto=piece_model(None, "piece_bpe_32k.model"))
     bytewise.encode_special_tokens = True
     links, rows = [], []
     for text in texts:
