@@ -69,3 +69,15 @@ def test_readers_see_every_new_version(spark, scratch):
         lake.append(TableSpec("log"), batch(spark, n, n), n)
         assert other.read(spec).count() == spark.table("versions_case.numbers").count() == n
     assert spark.table("versions_case.log").count() == 18
+
+
+def test_a_partitioned_write_reads_small_shares(spark, scratch):
+    megabytes = 20 * spark.sparkContext.defaultParallelism
+    rows = spark.range(megabytes).select("id", F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 1_000_000)).alias("text"))
+    writer = rows.coalesce(1).write.option("compression", "none").option("parquet.enable.dictionary", "false")
+    writer.option("parquet.block.row.count.limit", 1).parquet(f"{scratch}/source")
+    read = spark.read.parquet(f"{scratch}/source").select((F.col("id") % 2).alias("kind"), F.spark_partition_id().alias("task"))
+    lake = Lake(spark, f"{scratch}/lake")
+    lake.overwrite(SPEC, read)
+    shares = spark.read.parquet(lake.current_path(SPEC)).groupBy("task").count()
+    assert shares.agg(F.sum("count"), F.max("count") <= 17).first() == (megabytes, True)
