@@ -71,6 +71,18 @@ def test_readers_see_every_new_version(spark, scratch):
     assert spark.table("versions_case.log").count() == 18
 
 
+def test_an_append_does_not_list_the_files_of_earlier_ones(spark, scratch):
+    lake = Lake(spark, scratch, f"listed_{scratch.rsplit('-', 1)[-1]}")
+    for i in range(4):
+        lake.append(SPEC, batch(spark, i, 4), i)
+    assert lake.table("events").count() == 16
+    found = spark.sparkContext._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = found.getCount()
+    lake.append(SPEC, batch(spark, 4, 4), 4)
+    assert found.getCount() == before
+    assert lake.table("events").count() == 20
+
+
 def test_a_partitioned_write_reads_small_shares(spark, scratch):
     megabytes = 20 * spark.sparkContext.defaultParallelism
     rows = spark.range(megabytes).select("id", F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 1_000_000)).alias("text"))
